@@ -1,0 +1,79 @@
+"""Text cleaning and name rules."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Characters that may not appear in a column name; each becomes an underscore.
+FORBIDDEN_NAME_CHARS = [":", " ", "-", "&", '"', "[", "]", "."]
+
+
+def trim_ws(c: str | Column) -> Column:
+    """Strip leading and trailing spaces and tabs."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+
+
+def clean_strings(df: DataFrame, placeholders: Sequence[str] = ("?",)) -> DataFrame:
+    """Trim every string column and turn placeholder values into NULL, in one projection.
+
+    Idempotent: cleaning twice equals cleaning once.
+    """
+    out = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            t = trim_ws(f.name)
+            out.append(F.when(t.isin(*placeholders), None).otherwise(t).alias(f.name))
+        else:
+            out.append(F.col(f.name))
+    return df.select(*out)
+
+
+def sanitize_name(name: str) -> str:
+    """Replace every forbidden character of a column name with ``_``."""
+    for ch in FORBIDDEN_NAME_CHARS:
+        name = name.replace(ch, "_")
+    return name
+
+
+def sanitize_name_col(c: str | Column) -> Column:
+    """Column form of :func:`sanitize_name` (one ``translate``)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.translate(c, "".join(FORBIDDEN_NAME_CHARS), "_" * len(FORBIDDEN_NAME_CHARS))
+
+
+class NameCollision(ValueError):
+    """Two different names sanitize to the same name."""
+
+
+def _sanitize_type(dt: T.DataType) -> T.DataType:
+    if isinstance(dt, T.StructType):
+        names = [sanitize_name(f.name) for f in dt.fields]
+        if len(set(names)) != len(names):
+            raise NameCollision(f"sanitized names collide: {names}")
+        return T.StructType(
+            [T.StructField(n, _sanitize_type(f.dataType), f.nullable) for n, f in zip(names, dt.fields)]
+        )
+    if isinstance(dt, T.ArrayType):
+        return T.ArrayType(_sanitize_type(dt.elementType), dt.containsNull)
+    if isinstance(dt, T.MapType):
+        return T.MapType(dt.keyType, _sanitize_type(dt.valueType), dt.valueContainsNull)
+    return dt
+
+
+def sanitize_names(df: DataFrame) -> DataFrame:
+    """Rename every field, at every nesting depth, by :func:`sanitize_name`.
+
+    Nested fields are renamed by casting to the renamed type (no data movement);
+    collisions raise :class:`NameCollision`.
+    """
+    top = [sanitize_name(c) for c in df.columns]
+    if len(set(top)) != len(top):
+        raise NameCollision(f"sanitized names collide: {top}")
+    return df.select(
+        *[F.col(f"`{f.name}`").cast(_sanitize_type(f.dataType)).alias(n) for f, n in zip(df.schema.fields, top)]
+    )
