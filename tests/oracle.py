@@ -20,9 +20,7 @@ def duck(root: str, sql: str, tables: list[str]):
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+        return "nan" if math.isnan(v) else v
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     if isinstance(v, list):
@@ -34,10 +32,24 @@ def rows_of(df):
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
+def _coarse(r):
+    return tuple((x is None, str(round(x, 3)) if isinstance(x, float) else str(x)) for x in r)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def assert_same(df, root: str, sql: str, tables: list[str]):
+    """Same column names and the same multiset of rows; floats agree to about 1e-9."""
     cols, expected = duck(root, sql, tables)
     got = rows_of(df)
     exp = [tuple(_norm(v) for v in r) for r in expected]
     assert list(df.columns) == cols, (df.columns, cols)
-    key = lambda r: tuple((x is None, str(x)) for x in r)
-    assert sorted(got, key=key) == sorted(exp, key=key)
+    assert len(got) == len(exp), (len(got), len(exp))
+    got.sort(key=_coarse)
+    exp.sort(key=_coarse)
+    for g, e in zip(got, exp):
+        assert len(g) == len(e) and all(_same(x, y) for x, y in zip(g, e)), (g, e)
