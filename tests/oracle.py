@@ -23,7 +23,11 @@ def _norm(v):
         return "nan" if math.isnan(v) else v
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
-    if isinstance(v, list):
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
