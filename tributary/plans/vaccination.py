@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from tributary.operators import changes as ch
 from tributary.operators.merge import When, merge, src
 from tributary.session import materialize, work_dir
-from tributary.sources.tables import table
+from tributary.sources.tables import table, table_path
+from tributary.streaming.files import drain_foreach_batch, drain_to_files, file_stream
 
 KEYS = ["site_id"]
 SITE_COLS = ["site_id", "country", "num_vaccinated", "available_doses"]
@@ -154,3 +155,93 @@ def vaccination_share_changes(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "vaccination_share_india")
     extract.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*SITE_COLS, ch.CT, ch.CV, ch.TS)
+
+
+# ---------------------------------------------------------------- change streams
+
+
+def _change_stream(spark: SparkSession, root: str) -> DataFrame:
+    return file_stream(spark, table_path(root, "vaccination_changes"), _log(spark, root).schema)
+
+
+def upserts_from(stream: DataFrame, start_version: int) -> DataFrame:
+    """Inserted and updated rows from ``start_version`` on (pre-images and deletes are
+    not passed on); a stateless filter, so batch boundaries do not matter."""
+    return stream.where((F.col(ch.CV) >= start_version) & F.col(ch.CT).isin("insert", "update_postimage"))
+
+
+def vaccination_change_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Follow the change table from version 5 into a checkpointed file sink."""
+    base = work_dir(spark, "vaccination_change_stream")
+    drain_to_files(upserts_from(_change_stream(spark, root), 5), f"{base}/table", f"{base}/_checkpoint")
+    return spark.read.parquet(f"{base}/table").select(*SITE_COLS, ch.CT, ch.CV, ch.TS)
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    return sorted(
+        int(n.split("=")[1])
+        for n in names
+        if n.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS"))
+    )
+
+
+def apply_change_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: int) -> None:
+    """Apply one micro-batch of changes to the downstream table, written as version
+    ``v=<batch_id>``: per site its latest change in the batch; deletes remove the row
+    (the new version's files no longer hold it). A replayed batch id is skipped."""
+    done = _versions(spark, target)
+    if done and batch_id <= done[-1]:
+        return
+    latest = (
+        batch.where(F.col(ch.CT) != "update_preimage")
+        .groupBy(*KEYS)
+        .agg(F.max_by(F.struct(*[c for c in batch.columns if c not in KEYS]), ch.CV).alias("c"))
+        .select(*KEYS, "c.*")
+        .withColumn("deleted", F.col(ch.CT) == "delete")
+    )
+    source = latest.select(*SITE_COLS, "deleted")
+    if done:
+        current = spark.read.parquet(f"{target}/v={done[-1]}")
+    else:
+        current = spark.createDataFrame([], batch.select(*SITE_COLS).schema)
+    merged = merge(
+        current,
+        source,
+        KEYS,
+        [
+            When("matched", "delete", src("deleted")),
+            When("matched", "update", assign={c: src(c) for c in SITE_COLS}),
+            When("not_matched", "insert", ~src("deleted"), assign={c: src(c) for c in SITE_COLS}),
+        ],
+    ).table
+    merged.write.mode("overwrite").parquet(f"{target}/v={batch_id}")
+
+
+def vaccination_stream_apply(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the per-site table current from the change stream, batch by batch."""
+    base = work_dir(spark, "vaccination_downstream")
+    target = f"{base}/table"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        apply_change_batch(spark, target, batch, batch_id)
+
+    drain_foreach_batch(_change_stream(spark, root), apply, f"{base}/_checkpoint")
+    return spark.read.parquet(f"{target}/v={_versions(spark, target)[-1]}").select(*SITE_COLS)
+
+
+VACCINATION_CHANGE_STREAM_SQL = """
+SELECT site_id, country, num_vaccinated, available_doses, _change_type, _commit_version, _commit_timestamp
+FROM vaccination_changes WHERE _commit_version >= 5 AND _change_type IN ('insert', 'update_postimage')
+"""
+
+VACCINATION_STREAM_APPLY_SQL = """
+SELECT site_id, country, num_vaccinated, available_doses FROM vaccination_changes
+WHERE _change_type <> 'update_preimage'
+QUALIFY _commit_version = max(_commit_version) OVER (PARTITION BY site_id) AND _change_type <> 'delete'
+"""
