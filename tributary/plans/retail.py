@@ -82,12 +82,13 @@ def daily_usage(usage: DataFrame, sku_prefix: str, today: dt.date) -> DataFrame:
     )
 
 
-def top_referrers(raw: DataFrame, page: str, k: int = 10) -> tuple[DataFrame, DataFrame, dict]:
+def top_referrers(raw: DataFrame, page: str, k: int = 10) -> tuple[DataFrame, DataFrame, list]:
     """Clickstream job: cast and rename raw pair counts, apply two expectations, rank referrers.
 
     ``raw`` holds ``prev_title``, ``curr_title`` and the pair count ``n`` as text.
-    Returns ``(silver, gold, expectation_failures)``: the cleaned clickstream,
-    the top ``k`` referrers of ``page`` and the failure count per expectation.
+    Returns ``(silver, gold, observations)``: the cleaned clickstream, the top ``k``
+    referrers of ``page`` and the observations holding each expectation's failure
+    count, filled once an action has consumed ``silver``.
     """
     typed = raw.select(
         "prev_title", "curr_title", F.expr("try_cast(n AS INT)").alias("click_count")
@@ -101,4 +102,4 @@ def top_referrers(raw: DataFrame, page: str, k: int = 10) -> tuple[DataFrame, Da
         "prev_title",
         "click_count",
     )
-    return silver, gold, {**warn_counts, **drop_counts}
+    return silver, gold, [warn_counts, drop_counts]
