@@ -82,24 +82,28 @@ def daily_usage(usage: DataFrame, sku_prefix: str, today: dt.date) -> DataFrame:
     )
 
 
-def top_referrers(raw: DataFrame, page: str, k: int = 10) -> tuple[DataFrame, DataFrame, list]:
-    """Clickstream job: cast and rename raw pair counts, apply two expectations, rank referrers.
+def clean_clickstream(raw: DataFrame) -> tuple[DataFrame, list]:
+    """Clickstream silver: cast and rename raw pair counts, then two expectations.
 
     ``raw`` holds ``prev_title``, ``curr_title`` and the pair count ``n`` as text.
-    Returns ``(silver, gold, observations)``: the cleaned clickstream, the top ``k``
-    referrers of ``page`` and the observations holding each expectation's failure
-    count, filled once an action has consumed ``silver``.
+    ``valid_current_page`` only counts failures; ``valid_count`` drops failing rows.
+    Returns the silver rows and the observations holding each expectation's failure
+    count, filled by the first action on the silver rows (write them once).
     """
     typed = raw.select(
         "prev_title", "curr_title", F.expr("try_cast(n AS INT)").alias("click_count")
     )
     warned, warn_counts = expect_warn(typed, {"valid_current_page": "curr_title IS NOT NULL"})
     silver, drop_counts = expect_drop(warned, {"valid_count": "click_count > 0"})
+    return silver, [warn_counts, drop_counts]
+
+
+def top_referrers(silver: DataFrame, page: str, k: int = 10) -> DataFrame:
+    """Gold: the top ``k`` referrers of ``page`` by click count (ties by title, NULL last)."""
     order = [F.col("click_count").desc_nulls_last(), F.col("prev_title").asc_nulls_last()]
     top = silver.where(F.col("curr_title") == page).orderBy(*order).limit(k)
-    gold = top.select(
+    return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "prev_title",
         "click_count",
     )
-    return silver, gold, [warn_counts, drop_counts]
