@@ -322,6 +322,35 @@ def taxi_zorder(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*TRIP_COLS)
 
 
+# Range filters for the layout report: name -> (column, low, high), both ends inclusive.
+LAYOUT_RANGES = {
+    "zip_low": ("pickup_zip", 10001, 10010),
+    "zip_high": ("pickup_zip", 10200, 10250),
+    "fare_high": ("fare_amount", 50.0, 100.0),
+}
+
+
+def taxi_file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Trips stored by pickup month, several files per month; one row per data file with
+    its month, name, size, modification time and row count."""
+    trips = _trips(spark, root).withColumn("pickup_month", month_key(PICKUP))
+    n = max(4, layout.file_count(spark, trips, 8 * 1024 * 1024))
+    path = work_dir(spark, "taxi_by_month")
+    trips.repartition(n).write.mode("overwrite").partitionBy("pickup_month").parquet(path)
+    return layout.file_inventory(spark, path).drop("path")
+
+
+def taxi_layout_report(spark: SparkSession, root: str) -> DataFrame:
+    """Trips stored clustered by pickup zip; per file the range of zip, fare and pickup
+    time, and which files each of the ``LAYOUT_RANGES`` filters must read."""
+    trips = _trips(spark, root)
+    n = max(4, layout.file_count(spark, trips, 8 * 1024 * 1024))
+    path = work_dir(spark, "taxi_layout")
+    layout.cluster_by(trips, ["pickup_zip", PICKUP], n).write.mode("overwrite").parquet(path)
+    report = layout.layout_report(spark, path, ["pickup_zip", "fare_amount", PICKUP], LAYOUT_RANGES)
+    return report.withColumn("file", F.element_at(F.split("file", "/"), -1))
+
+
 # ---------------------------------------------------------------- sharing
 
 
