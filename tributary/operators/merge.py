@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _S = "__src_"
@@ -74,27 +74,35 @@ class MergeResult:
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """Prepare a merge source: exact copies once, then the row with the greatest
     ``order_col`` per key. Two different rows sharing a key's greatest value raise
-    :class:`MergeConflict`.
+    :class:`MergeConflict`. When every row of a key has a NULL ``order_col``, those
+    rows compete as the latest.
 
-    The ranking window is partitioned by the key, so a task holds one key's rows.
+    The per-key maximum and the conflict count are partial aggregates, and the rows
+    reach their key's maximum through an equi-join that adaptive execution splits
+    when one key is hot, so no task has to hold all rows of one key.
     """
     distinct = df.distinct()
-    w = Window.partitionBy(*keys)
-    ranked = distinct.withColumn("__max", F.max(order_col).over(w)).where(
-        F.col(order_col).eqNullSafe(F.col("__max"))
+    mk = [f"__mk{i}" for i in range(len(keys))]
+    maxima = distinct.groupBy(*[F.col(k).alias(m) for k, m in zip(keys, mk)]).agg(F.max(order_col).alias("__max"))
+    on = [F.col(k).eqNullSafe(F.col(m)) for k, m in zip(keys, mk)]
+    ranked = (
+        distinct.join(maxima, on, "inner")
+        .where(F.col(order_col).eqNullSafe(F.col("__max")))
+        .drop(*mk, "__max")
+        .cache()
     )
-    ranked = ranked.withColumn("__n", F.count(F.lit(1)).over(w)).cache()
-    if ranked.where(F.col("__n") > 1).limit(1).count():
+    if ranked.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count():
         raise MergeConflict(f"different source rows share the latest {order_col} of one key")
-    return ranked.drop("__max", "__n")
+    return ranked
 
 
 def unique_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exact copies once; two different rows with one key raise :class:`MergeConflict`."""
-    distinct = df.distinct().withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*keys))).cache()
-    if distinct.where(F.col("__n") > 1).limit(1).count():
+    """Exact copies once; two different rows with one key raise :class:`MergeConflict`.
+    The check is a partially aggregated count per key."""
+    distinct = df.distinct().cache()
+    if distinct.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count():
         raise MergeConflict(f"different rows share one key {list(keys)}")
-    return distinct.drop("__n")
+    return distinct
 
 
 def merge(
