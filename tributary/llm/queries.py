@@ -13,7 +13,11 @@ from tributary.llm.language import fit, host_of, identify
 from tributary.llm.mixture import repetitions
 from tributary.llm.near_duplicates import near_duplicates
 from tributary.llm.token_blocks import read_tokens, write_tokens
-from tributary.session import work_dir
+from tributary.llm.nearest import build_index, search, usable
+from tributary.llm.repeated_lines import repeated_lines
+from tributary.llm.sharding import numbered, shard_of
+from tributary.llm.url_filter import judged
+from tributary.session import materialize, work_dir
 from tributary.sources.tables import table
 
 #: Weights of sources in the order of their names, repeating.
@@ -69,3 +73,38 @@ def tokenized_documents(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "tokens") + "/ids"
     write_tokens(spark, table(spark, root, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return read_tokens(spark, path, summary=True)
+
+
+#: The site's rules: hosts with paths below them that crawls may or may not keep.
+URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block"))
+
+
+def judged_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Which web pages may be kept, by the longest rule that fits their address."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    found = judged(spark, table(spark, root, "pages").select("page_id", "url"), rules)
+    return found.select("page_id", "host", "path", "rule", "verdict")
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in 24 shards, and where it would be with one more."""
+    documents = table(spark, root, "documents")
+    text = F.coalesce("text", F.lit(""))
+    rows = documents.select("doc_id", (F.octet_length(text) + F.lit(8)).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.lit("key").alias("law"), shard_of(F.col("doc_id"), [1.0] * 24).alias("shard"), shard_of(F.col("doc_id"), [1.0] * 25).alias("grown_shard"))
+    found = numbered(spark, materialize(spark, rows, "shards"), "shard", "doc_id")
+    return found.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    rows = usable(table(spark, root, "embeddings"), "vec_id", "embedding")
+    index, pivots = build_index(spark, rows)
+    found = search(spark, index, pivots, rows.filter("id % 100 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how many of its lines an earlier document or line already has, within two edits, and which."""
+    documents = table(spark, root, "documents")
+    found = repeated_lines(spark, documents, edits=2).withColumnRenamed("id", "doc_id")
+    return documents.select("doc_id").join(found, "doc_id", "left").select("doc_id", F.coalesce("n_lines", F.lit(0).cast("long")).alias("n_lines"), F.coalesce(F.size("repeated"), F.lit(0)).alias("n_repeated"), "repeated")
