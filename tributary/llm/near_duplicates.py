@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tributary.llm.graph import components
 from tributary.llm.words import SPACED, mixed, shingles, split_words, text_slices, whole_groups
@@ -26,6 +27,9 @@ _FACTORS = mixed(np.arange(1, MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 _MASKS = mixed(np.arange(MINIMA + 1, 2 * MINIMA + 1, dtype=np.uint64))
 _PAIRS_OF_BITS = np.uint64(0x5555555555555555)
 
+#: Shingles of a family's members that a task compares with as many others.
+BLOCK_SHINGLES = 1 << 20
+
 #: Estimates lie within this distance of the true similarity, four standard errors.
 MARGIN = 0.17
 
@@ -81,62 +85,38 @@ def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from table.filter(pa.array(np.append(same, False) | np.insert(same, 0, False))).to_batches()
 
 
-def _propose(least: float, forest: bool):
-    """Candidate pairs within buckets, from their packed signatures.
-
-    ``forest``: of each group of alike members one spanning tree, not all its pairs. Otherwise all pairs
-    whose ends have different labels.
-    """
-
-    def of_group(ids: np.ndarray, packed: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        def alike(i: int, others: np.ndarray) -> np.ndarray:
-            ratio = np.minimum(sizes[i], sizes[others]) / np.maximum(sizes[i], sizes[others])
-            return others[(ratio >= least) & (estimate(packed[i], packed[others]) >= least - MARGIN)]
+def _propose(least: float):
+    """Candidate pairs within buckets, from their packed signatures: of each group of alike members one spanning tree, not all its pairs."""
 
+    def tree(ids: np.ndarray, packed: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         rest = np.arange(len(ids))
-        if forest:
-            while len(rest) > 1:
-                reached, rest = [rest[0]], rest[1:]
-                while reached and len(rest):
-                    i = reached.pop()
-                    near = alike(i, rest)
-                    if len(near):
-                        yield np.full(len(near), ids[i]), ids[near]
-                        reached.extend(near)
-                        rest = np.setdiff1d(rest, near, assume_unique=True)
-        else:
-            names, counts = np.unique(labels, return_counts=True)
-            main = names[counts.argmax()]
-            inner = np.flatnonzero(labels != main)
-            for k, i in enumerate(inner):
-                near = alike(i, np.concatenate([np.flatnonzero(labels == main), inner[k + 1 :][labels[inner[k + 1 :]] != labels[i]]]))
-                yield np.full(len(near), ids[i]), ids[near]
+        while len(rest) > 1:
+            reached, rest = [rest[0]], rest[1:]
+            while reached and len(rest):
+                i = reached.pop()
+                ratio = np.minimum(sizes[i], sizes[rest]) / np.maximum(sizes[i], sizes[rest])
+                near = (ratio >= least) & (estimate(packed[i], packed[rest]) >= least - MARGIN)
+                yield np.full(near.sum(), ids[i]), ids[rest[near]]
+                reached.extend(rest[near])
+                rest = rest[~near]
 
     def propose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket"):
-            bucket, ids, sizes, labels = (table.column(c).to_numpy() for c in ("bucket", "id", "n_shingles", "label"))
+            bucket, ids, sizes = (table.column(c).to_numpy() for c in ("bucket", "id", "n_shingles"))
             packed = table.column("packed").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, 4)
             starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
             ends = np.append(starts[1:], len(bucket))
             two = starts[ends - starts == 2]
-            if not forest:
-                two = two[labels[two] != labels[two + 1]]
             close = (np.minimum(sizes[two], sizes[two + 1]) >= least * np.maximum(sizes[two], sizes[two + 1])) & (estimate(packed[two], packed[two + 1]) >= least - MARGIN)
             found = [(ids[two[close]], ids[two[close] + 1])]
             for s, e in zip(starts[ends - starts > 2], ends[ends - starts > 2], strict=True):
-                if forest or (labels[s:e] != labels[s]).any():
-                    found.extend(of_group(ids[s:e], packed[s:e], sizes[s:e], labels[s:e]))
+                found.extend(tree(ids[s:e], packed[s:e], sizes[s:e]))
             a, b = (np.concatenate(x) for x in zip(*found, strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
     return propose
 
 
-def _candidates(members: DataFrame, least: float, forest: bool) -> DataFrame:
-    dealt = members.repartition("bucket").sortWithinPartitions("bucket", "id")
-    return dealt.mapInArrow(_propose(least, forest), "a long, b long").distinct()
-
-
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Add ``linked``: whether the full sets of a pair are alike enough."""
 
@@ -154,6 +134,60 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, linked boolean")
 
 
+def _contested(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between members of one family that have different labels, enough of them to join all that belong together.
+
+    ``members`` has ``family``, ``id``, ``label`` and ``n_shingles``. A family is dealt out in blocks of about a million shingles, and a task compares
+    two blocks, each member's full set with all others at once; so a task's memory is bounded however large a family is, and
+    a row moves as often as its family has blocks.
+    """
+
+    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            values = list(shingles(split_words(batch.column("text"), SPACED), words))
+            ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
+            held = pa.ListArray.from_arrays(ends, np.concatenate(values).view(np.int64))
+            yield pa.RecordBatch.from_arrays([*batch.drop_columns(["text"]).columns, held], names=[*(c for c in batch.schema.names if c != "text"), "set"])
+
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in whole_groups(batches, "pair"):
+            pairs = held.column("pair").to_numpy()
+            starts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+            for s, e in zip(starts, np.append(starts[1:], len(pairs)), strict=True):
+                table = held.slice(s, e - s)
+                ids, labels, block = (table.column(c).to_numpy().copy() for c in ("id", "label", "block"))
+                lists = table.column("set").combine_chunks()
+                sizes = np.diff(lists.offsets.to_numpy())
+                first = np.cumsum(sizes) - sizes
+                known, codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+                own = np.zeros(len(known), bool)
+                a, b = [], []
+                for i in np.flatnonzero(block == block.min()):
+                    others = (labels != labels[i]) & ((block != block[i]) | (block.min() == block.max()))
+                    if not others.any():
+                        continue
+                    mine = codes[first[i] : first[i] + sizes[i]]
+                    own[mine] = True
+                    common = np.add.reduceat(own[codes], first, dtype=np.int64)
+                    own[mine] = False
+                    for j in np.flatnonzero(others & (100 * common >= percent * (sizes[i] + sizes - common))):
+                        if labels[j] != labels[i]:
+                            a.append(ids[i])
+                            b.append(ids[j])
+                            labels[labels == labels[j]] = labels[i]
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    open_families = members.groupBy("family").agg(F.count("*").alias("n"), F.min("label").alias("x"), F.max("label").alias("y")).filter("n > 2 AND x < y").select("family")
+    before = F.sum("n_shingles").over(Window.partitionBy("family").orderBy("id")) - F.col("n_shingles")
+    placed = members.join(open_families, "family").select("family", "id", "label", F.floor(before / BLOCK_SHINGLES).alias("block"))
+    blocks = placed.groupBy("family").agg(F.max("block").alias("last"))
+    held = placed.join(blocks, "family").join(texts.dropDuplicates(["id"]), "id").select("family", "id", "label", "block", "last", "text")
+    schema = "family long, id long, label long, block long, last long, set array<long>"
+    dealt = held.mapInArrow(sets, schema).withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
+    dealt = dealt.select(F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other")).alias("pair"), "id", "label", "block", "set")
+    return dealt.repartition("pair").sortWithinPartitions("pair").mapInArrow(link, "a long, b long")
+
+
 def near_duplicates(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -162,8 +196,8 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, id_column: str =
 
     Equal sets count as one from the start, so copies cost no pairs. Two passes then look for links
     between different sets. The first follows one tree of candidates through each group of alike
-    members in a bucket, so a large group costs as many pairs as it has members. The second tests every
-    candidate pair that the confirmed links of the first leave in different components.
+    members in a bucket, so a large group costs as many pairs as it has members. Where some of these turn out
+    too far apart, the second compares the full sets of all members of the tree that are not yet linked.
 
     A text without words, or NULL, is empty and linked with nothing; a text of fewer words than a
     shingle has one shingle, all its words. Case of A-Z does not count. Rows that share an id are one
@@ -179,14 +213,14 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, id_column: str =
     standing = usable.join(sets.select(*name, F.col("label").alias("id")), [*name, "id"], "left_semi").select("id", "n_shingles", "packed", F.explode("bands").alias("bucket"))
     shared = standing.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_shared, standing.schema)
     members = materialize(spark, shared, "buckets")
-    least = percent / 100
-    first = materialize(spark, _confirmed(_candidates(members.withColumn("label", F.col("id")), least, True), texts, words, percent), "links")
-    near = materialize(spark, components(spark, first.filter("linked")), "components")
-    labelled = members.join(near.withColumnRenamed("node", "id"), "id", "left").select("id", "n_shingles", "packed", "bucket", F.coalesce("component", "id").alias("label"))
-    more = _candidates(labelled, least, False).join(first, ["a", "b"], "left_anti")
-    second = materialize(spark, _confirmed(more, texts, words, percent), "links")
+    proposed = members.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(_propose(percent / 100), "a long, b long").distinct()
+    tested = materialize(spark, _confirmed(proposed, texts, words, percent), "links")
+    near = materialize(spark, components(spark, tested.filter("linked")), "components").withColumnRenamed("node", "id")
+    families = materialize(spark, components(spark, tested), "components").select(F.col("node").alias("id"), F.col("component").alias("family"))
+    labelled = families.join(near, "id", "left").join(usable.select("id", "n_shingles").dropDuplicates(["id"]), "id").select("family", "id", F.coalesce("component", "id").alias("label"), "n_shingles")
+    more = _contested(labelled, texts, words, percent)
     same_set = usable.join(sets, name).select(F.col("id").alias("a"), F.col("label").alias("b"))
-    links = first.filter("linked").select("a", "b").unionAll(second.filter("linked").select("a", "b")).unionAll(same_set)
+    links = tested.filter("linked").select("a", "b").unionAll(more).unionAll(same_set)
     found = materialize(spark, components(spark, links), "components")
     return signed.join(found.withColumnRenamed("node", "id"), "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
