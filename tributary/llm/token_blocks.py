@@ -9,13 +9,14 @@ chunk's place in the order of documents.
 from __future__ import annotations
 
 import json
+import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +30,10 @@ BLOCK = 1 << 16
 CHUNK = 1 << 20  # ids; a chunk ends with the document that reaches this number
 KEPT_PIECES = 500_000  # distinct pieces whose ids a task remembers
 
-#: How byte-level encoders split text before they merge bytes.
-_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Characters beyond those whose class no version of Unicode disputes.
-_RARE = regex.compile(r"[^\x00-ɏΆ-ώА-я‐-‧]")
+#: How byte-level encoders split text before they merge bytes: contractions, letters, numbers, other signs, white space.
+_SPLIT = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+#: Characters beyond those that the pattern above is known to class as the encoders do.
+_RARE = re.compile(r"[^\t-\r -~ -±´-¸º»¿-ɏΈ-ώА-я‐-‧]")
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
 
@@ -52,23 +53,25 @@ class Encoder:
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.asarray(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian 32-bit integers."""
+    def _pieces(self, text: str) -> list[str] | None:
         if not self.by_piece or _RARE.search(text) or any(x in text for x in self.special):
-            return self._whole([text])[0]
-        pieces = _SPLIT.findall(text)
-        try:
-            return b"".join(map(self.known.__getitem__, pieces))
-        except KeyError:
-            if len(self.known) > KEPT_PIECES:
-                self.known.clear()
-            new = [x for x in dict.fromkeys(pieces) if x not in self.known]
-            self.known.update(zip(new, self._whole(new), strict=True))
-            return b"".join(map(self.known.__getitem__, pieces))
+            return None
+        return _SPLIT.findall(text)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian 32-bit integers."""
+        split = [self._pieces(text) for text in texts]
+        if len(self.known) > KEPT_PIECES:
+            self.known.clear()
+        new = list(set().union(*filter(None, split)).difference(self.known))
+        self.known.update(zip(new, self._whole(new), strict=True))
+        known = self.known.__getitem__
+        return [self._whole([text])[0] if pieces is None else b"".join(map(known, pieces)) for text, pieces in zip(texts, split, strict=True)]
 
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
     return Encoder(definition)
 
 
@@ -96,7 +99,7 @@ def write_tokens(spark: SparkSession, documents: DataFrame, path: str, tokenizer
     end = b"" if end_id is None else np.asarray([end_id], "<u4").tobytes()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, chunk = TaskContext.get().partitionId(), 0
+        part, chunk, total = TaskContext.get().partitionId(), 0, 0
         ids, sizes, held = [], [], []
 
         def row() -> pa.RecordBatch:
@@ -106,13 +109,15 @@ def write_tokens(spark: SparkSession, documents: DataFrame, path: str, tokenizer
 
         encoder = _encoder(definition.value)
         for batch in text_slices(batches, "text"):
-            for i, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                held.append(encoder.encode(text or "") + end)
+            encoded = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
+            for i, found in zip(batch.column("id").to_pylist(), encoded, strict=True):
+                held.append(found + end)
                 ids.append(i)
                 sizes.append(len(held[-1]) // 4)
-                if sum(sizes[-1:]) >= CHUNK or len(ids) % 64 == 0 and sum(sizes) >= CHUNK:
+                total += sizes[-1]
+                if total >= CHUNK:
                     yield row()
-                    chunk, ids, sizes, held = chunk + 1, [], [], []
+                    chunk, total, ids, sizes, held = chunk + 1, 0, [], [], []
         if ids:
             yield row()
 
