@@ -145,6 +145,7 @@ def without_contaminated(spark: SparkSession, documents: DataFrame, benchmark: D
 
 def without_passages(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, text_column: str = "text", **columns) -> DataFrame:
     """Cut the benchmark's passages out of the documents' texts; every document stays, a NULL text stays NULL."""
+    names = documents.columns
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text_column):
@@ -157,8 +158,8 @@ def without_passages(spark: SparkSession, documents: DataFrame, benchmark: DataF
                     edges = [0, *(runs_of_hits.ravel() - words.offsets[r]).tolist(), len(data)]
                     text = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode()
                 texts.append(text)
-            arrays = [pa.array(texts, batch.schema.field(c).type) if c == text_column else batch.column(c) for c in documents.columns]
-            yield pa.RecordBatch.from_arrays(arrays, names=documents.columns)
+            arrays = [pa.array(texts, batch.schema.field(c).type) if c == text_column else batch.column(c) for c in names]
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     found = overlaps(spark, documents, benchmark, documents.columns, text_column=text_column, **columns)
     return found.mapInArrow(cut, documents.schema)
