@@ -19,6 +19,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.session import materialize
+
 _S = "__src_"
 _TP = "__t_present"
 _SP = "__s_present"
@@ -89,8 +91,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
         distinct.join(maxima, on, "inner")
         .where(F.col(order_col).eqNullSafe(F.col("__max")))
         .drop(*mk, "__max")
-        .cache()
     )
+    ranked = materialize(df.sparkSession, ranked, "latest_rows")
     if ranked.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count():
         raise MergeConflict(f"different source rows share the latest {order_col} of one key")
     return ranked
@@ -99,7 +101,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
 def unique_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exact copies once; two different rows with one key raise :class:`MergeConflict`.
     The check is a partially aggregated count per key."""
-    distinct = df.distinct().cache()
+    distinct = materialize(df.sparkSession, df.distinct(), "distinct_rows")
     if distinct.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count():
         raise MergeConflict(f"different rows share one key {list(keys)}")
     return distinct
@@ -111,7 +113,6 @@ def merge(
     on: Sequence[str],
     clauses: Sequence[When],
     evolve: bool = False,
-    broadcast_rows: int = 2_000_000,
 ) -> MergeResult:
     """Merge ``source`` into ``target`` on equal ``on`` keys; the first true clause wins.
 
@@ -120,9 +121,7 @@ def merge(
     rows that do not take them read NULL.
     """
     on = list(on)
-    stats = source.groupBy(*on).count().agg(F.sum("count").alias("n"), F.max("count").alias("m")).first()
-    n_source = stats["n"] or 0
-    if (stats["m"] or 0) > 1:
+    if source.groupBy(*on).count().where("count > 1").limit(1).count():
         raise MergeConflict(f"source holds several rows for one key of {on}")
 
     star = any(c.assign is None and c.action in ("update", "insert") for c in clauses)
@@ -141,21 +140,8 @@ def merge(
 
     kinds = {c.kind for c in clauses}
     need_source_only = "not_matched" in kinds
-    if n_source <= broadcast_rows:
-        left = t.join(F.broadcast(s), cond, "left")
-        if need_source_only:
-            skeys = s.select(*[F.col(_S + k).alias(k) for k in on])
-            matched = t.select(*on).join(F.broadcast(skeys), on, "left_semi").distinct()
-            mkeys = matched.select(*[F.col(k).alias(_S + k) for k in on]).withColumn("__m", F.lit(True))
-            only = s.join(F.broadcast(mkeys), [_S + k for k in on], "left_anti")
-            for c in target.columns:
-                only = only.withColumn(c, F.lit(None).cast(target.schema[c].dataType))
-            only = only.withColumn(_TP, F.lit(None).cast("boolean"))
-            joined = left.unionByName(only)
-        else:
-            joined = left
-    else:
-        joined = t.join(s, cond, "full_outer" if need_source_only else "left")
+    # Spark chooses the join by the sides' sizes; a source-only row needs both sides kept.
+    joined = t.join(s, cond, "full_outer" if need_source_only else "left")
 
     tp = F.coalesce(F.col(_TP), F.lit(False))
     sp = F.coalesce(F.col(_SP), F.lit(False))

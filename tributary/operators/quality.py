@@ -42,119 +42,3 @@ def expect_drop(df: DataFrame, rules: Mapping[str, str | Column]) -> tuple[DataF
     for p in passes.values():
         keep = keep & p
     return df.observe(obs, *metrics).where(keep), obs
-
-
-def constraint_violations(df: DataFrame, checks: Mapping[str, str | Column]) -> DataFrame:
-    """One row per named constraint with its violation count and whether the batch passes.
-
-    All rules are evaluated in a single aggregate pass (partial counts per task,
-    one tiny final merge), before anything is written.
-    """
-    aggs = [
-        F.count_if(F.coalesce(~_as_col(r), F.lit(False))).alias(f"r{i}") for i, r in enumerate(checks.values())
-    ]
-    counts = df.agg(*aggs)
-    names = list(checks.keys())
-    stacked = counts.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(n).alias("rule"), F.col(f"r{i}").alias("violations")) for i, n in enumerate(names)])
-        ).alias("v")
-    ).select("v.rule", F.col("v.violations").cast("bigint").alias("violations"))
-    total = F.sum("violations").over(_whole())
-    return stacked.select("rule", "violations", (total == 0).alias("batch_accepted"))
-
-
-def _whole():
-    from pyspark.sql import Window
-
-    # The window spans one row per rule, never data rows.
-    return Window.partitionBy(F.lit(1))
-
-
-def write_if_valid(df: DataFrame, checks: Mapping[str, str | Column], path: str) -> DataFrame:
-    """Check every rule first; write ``df`` to ``path`` only when no rule is violated."""
-    report = constraint_violations(df, checks).cache()
-    rows = report.collect()  # one row per rule
-    if any(r.violations for r in rows):
-        return report
-    df.write.mode("append").parquet(path)
-    return report
-
-
-def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Key values held by more than one row, plus NULL keys, with repeat diagnostics.
-
-    ``occurrences`` counts rows per key, ``distinct_rows`` the distinct full rows
-    among them (1 means the repeats are exact copies); it is a per-key
-    aggregate, not a global distinct.
-    """
-    per_key = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("occurrences"),
-        F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("distinct_rows"),
-    )
-    null_key = F.lit(False)
-    for k in keys:
-        null_key = null_key | F.col(k).isNull()
-    return per_key.where((F.col("occurrences") > 1) | null_key)
-
-
-def orphans(child: DataFrame, parent: DataFrame, on: list[str]) -> DataFrame:
-    """Child rows (non-NULL keys) with no matching parent key; a left anti join."""
-    cond = F.lit(True)
-    for k in on:
-        cond = cond & F.col(k).isNotNull()
-    parent_keys = parent.select(*on).where(cond).distinct()
-    return child.where(cond).join(parent_keys, on, "left_anti")
-
-
-def schema_problems(batch: T.StructType, declared: T.StructType) -> list[tuple[str, str]]:
-    """Every mismatch between an incoming schema and the declared one.
-
-    ``extra``: a batch column the declaration lacks; ``case``: a name that matches
-    only when case is ignored; ``type``: same name, other type; ``missing``: a
-    declared column the batch lacks.
-    """
-    exact = {f.name: f for f in declared.fields}
-    lower = {f.name.lower(): f for f in declared.fields}
-    problems: list[tuple[str, str]] = []
-    seen: set[str] = set()
-    for f in batch.fields:
-        if f.name in exact:
-            seen.add(f.name)
-            if exact[f.name].dataType != f.dataType:
-                problems.append((f.name, "type"))
-        elif f.name.lower() in lower:
-            seen.add(lower[f.name.lower()].name)
-            problems.append((f.name, "case"))
-        else:
-            problems.append((f.name, "extra"))
-    for f in declared.fields:
-        if f.name not in seen:
-            problems.append((f.name, "missing"))
-    return problems
-
-
-def conform(df: DataFrame, declared: T.StructType) -> DataFrame:
-    """Return ``df`` aligned to the declared schema, or raise listing every problem."""
-    problems = schema_problems(df.schema, declared)
-    if problems:
-        raise BatchRejected(f"schema mismatch: {problems}")
-    return df.select(*[F.col(f.name) for f in declared.fields])
-
-
-def with_generated(df: DataFrame, generated: Mapping[str, Column]) -> DataFrame:
-    """Add generated columns; when the writer already supplies them they must agree.
-
-    Disagreement (including NULL against a value) rejects the batch; the check is
-    one aggregate pass.
-    """
-    supplied = [c for c in generated if c in df.columns]
-    if supplied:
-        bad = F.lit(False)
-        for c in supplied:
-            bad = bad | ~F.col(c).eqNullSafe(generated[c])
-        n = df.where(bad).limit(1).count()
-        if n:
-            raise BatchRejected(f"generated columns {supplied} disagree with supplied values")
-        df = df.drop(*supplied)
-    return df.withColumns(dict(generated))

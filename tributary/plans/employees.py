@@ -15,8 +15,6 @@ from tributary.sources.tables import table
 ADMINS = "hr_admin"
 OUTSIDER = gov.Reader("analyst-reader", frozenset({"staff"}))
 PII = ["first_name", "middle_name", "last_name", "birth_date", "ssn", "email"]
-# Countries get keys from this many broadcast rows at most; larger key tables are shuffled.
-BROADCAST_KEYS = 100_000
 
 
 def _staff(spark: SparkSession, root: str) -> DataFrame:
@@ -59,10 +57,8 @@ def country_keys(staff: DataFrame) -> DataFrame:
 
 def encrypt_emails(spark: SparkSession, staff: DataFrame, keys: DataFrame) -> DataFrame:
     """Store e-mails encrypted with their country's key (AES-GCM); rows without a key
-    are dropped. The key table is broadcast only when its row count is small."""
-    n_keys = keys.count()
-    k = F.broadcast(keys) if n_keys <= BROADCAST_KEYS else keys
-    enc = staff.join(k, "country", "inner").select(
+    are dropped."""
+    enc = staff.join(keys, "country", "inner").select(
         "id", "country", F.aes_encrypt(F.col("email"), F.col("aes_key")).alias("email_enc")
     )
     return materialize(spark, enc, "employees_encrypted")
@@ -91,7 +87,7 @@ def staff_rules() -> dict:
 def write_checked(spark: SparkSession, batch: DataFrame, rules: dict | None = None) -> DataFrame:
     """Check every rule first; write the batch only when no rule is violated."""
     rules = rules or staff_rules()
-    report = gov.check_constraints(batch, rules).cache()
+    report = materialize(spark, gov.check_constraints(batch, rules), "employees_violations")
     if report.where(~F.col("batch_accepted")).limit(1).count() == 0:
         batch.write.mode("append").parquet(work_dir(spark, "employees_checked"))
     return report

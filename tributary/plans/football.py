@@ -9,7 +9,7 @@ row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -281,3 +281,56 @@ WITH s AS ({MATCH_SILVER_SQL})
 SELECT DISTINCT * FROM s
 WHERE (team1 = '{TEAM}' AND score_t1 > score_t2 + 3) OR (team2 = '{TEAM}' AND score_t2 > score_t1 + 3)
 """
+
+
+# ---------------------------------------------------------------- league table
+
+MATCH_LEAGUE_TABLE_SQL = r"""
+WITH lines AS (SELECT DISTINCT ON (source_file, line_no) * FROM match_results),
+played AS (
+  SELECT split_part(source_file, '/', 2) AS season, regexp_replace(split_part(source_file, '/', 3), '\.csv$', '') AS league,
+         trim(team_1) AS home, trim(team_2) AS away, CAST(split_part(ft, '-', 1) AS BIGINT) AS h, CAST(split_part(ft, '-', 2) AS BIGINT) AS a
+  FROM lines WHERE regexp_full_match(ft, '[0-9]+-[0-9]+')),
+sides AS (
+  SELECT season, league, home AS team, h AS f, a AS g FROM played UNION ALL SELECT season, league, away, a, h FROM played),
+totals AS (
+  SELECT season, league, team, count(*) AS played, count(*) FILTER (f > g) AS won, count(*) FILTER (f = g) AS drawn, count(*) FILTER (f < g) AS lost,
+         CAST(sum(f) AS BIGINT) AS goals_for, CAST(sum(g) AS BIGINT) AS goals_against
+  FROM sides WHERE team IS NOT NULL AND league NOT LIKE '%.cup' GROUP BY ALL)
+SELECT season, league, team,
+       CAST(rank() OVER (PARTITION BY season, league ORDER BY 3 * won + drawn DESC, goals_for - goals_against DESC, goals_for DESC) AS INT) AS position,
+       played, won, drawn, lost, goals_for, goals_against, 3 * won + drawn AS points
+FROM totals
+"""
+
+
+def league_table(lines: DataFrame) -> DataFrame:
+    """Standings of every league season: each match counts once for either team, cups are left out."""
+    path = F.split("source_file", "/")
+    silver = to_silver(lines.dropDuplicates(["source_file", "line_no"])).where("score_t1 IS NOT NULL AND score_t2 IS NOT NULL")
+    sides = F.array(
+        F.struct(F.trim("team1").alias("team"), F.col("score_t1").cast("bigint").alias("own"), F.col("score_t2").cast("bigint").alias("other")),
+        F.struct(F.trim("team2").alias("team"), F.col("score_t2").cast("bigint").alias("own"), F.col("score_t1").cast("bigint").alias("other")),
+    )
+    rows = silver.select(F.get(path, F.lit(1)).alias("season"), F.regexp_replace(F.get(path, F.lit(2)), r"\.csv$", "").alias("league"), F.explode(sides).alias("s"))
+    totals = (
+        rows.select("season", "league", "s.*")
+        .where(F.col("team").isNotNull() & ~F.col("league").endswith(".cup"))
+        .groupBy("season", "league", "team")
+        .agg(
+            F.count(F.lit(1)).alias("played"),
+            F.count_if(F.col("own") > F.col("other")).alias("won"),
+            F.count_if(F.col("own") == F.col("other")).alias("drawn"),
+            F.count_if(F.col("own") < F.col("other")).alias("lost"),
+            F.sum("own").alias("goals_for"),
+            F.sum("other").alias("goals_against"),
+        )
+        .withColumn("points", 3 * F.col("won") + F.col("drawn"))
+    )
+    order = [F.desc("points"), F.desc(F.col("goals_for") - F.col("goals_against")), F.desc("goals_for")]
+    position = F.rank().over(Window.partitionBy("season", "league").orderBy(*order))  # a league has a few dozen teams
+    return totals.select("season", "league", "team", position.alias("position"), "played", "won", "drawn", "lost", "goals_for", "goals_against", "points")
+
+
+def match_league_table(spark: SparkSession, root: str) -> DataFrame:
+    return league_table(table(spark, root, "match_results"))

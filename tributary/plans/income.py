@@ -26,7 +26,6 @@ TEXT = ["workclass", "education", "marital_status", "occupation", "relationship"
 POSITIVE = ">50K"
 UTC = dt.timezone.utc
 WEEK0 = dt.datetime(2024, 2, 5, tzinfo=UTC)
-WEEKS = 4
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
@@ -149,10 +148,9 @@ def day_window(ts: str = "scored_at") -> tuple[Column, Column]:
 
 
 def week_index(ts: str = "scored_at") -> Column:
-    """0-based week of ``ts`` from 2024-02-05 00:00 UTC (NULL outside the four weeks)."""
+    """0-based week of ``ts`` from 2024-02-05 00:00 UTC (negative before it)."""
     us = F.unix_micros(F.col(ts)) - F.lit(int(WEEK0.timestamp() * 1_000_000))
-    i = F.floor(us / F.lit(7 * 86400 * 1_000_000)).cast("int")
-    return F.when((i >= 0) & (i < WEEKS), i)
+    return F.floor(us / F.lit(7 * 86400 * 1_000_000)).cast("int")
 
 
 def week_start(index: Column) -> Column:
@@ -259,7 +257,7 @@ def roc_auc(labelled: DataFrame) -> DataFrame:
         F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("negatives"),
     )
     p, n = F.col("positives"), F.col("negatives")
-    return u.select(F.when((p > 0) & (n > 0), F.col("u") / (p * n)).alias("auc"), "positives", "negatives")
+    return u.select(F.when((p > 0) & (n > 0), F.col("u") / (p.cast("double") * n)).alias("auc"), "positives", "negatives")
 
 
 def income_roc_auc(spark: SparkSession, root: str) -> DataFrame:

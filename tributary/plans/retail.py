@@ -59,7 +59,7 @@ def top_customer(spark: SparkSession, root: str) -> DataFrame:
     return top_customers(
         table(spark, root, "orders"),
         table(spark, root, "customer"),
-        dt.datetime(2000, 1, 1),
+        dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc),
         10,
     )
 
@@ -87,11 +87,12 @@ def clean_clickstream(raw: DataFrame) -> tuple[DataFrame, list]:
 
     ``raw`` holds ``prev_title``, ``curr_title`` and the pair count ``n`` as text.
     ``valid_current_page`` only counts failures; ``valid_count`` drops failing rows.
+    Text that is no number reads NULL; a count beyond INT stops the job rather than vanish.
     Returns the silver rows and the observations holding each expectation's failure
     count, filled by the first action on the silver rows (write them once).
     """
     typed = raw.select(
-        "prev_title", "curr_title", F.expr("try_cast(n AS INT)").alias("click_count")
+        "prev_title", "curr_title", F.expr("CAST(try_cast(n AS BIGINT) AS INT)").alias("click_count")
     )
     warned, warn_counts = expect_warn(typed, {"valid_current_page": "curr_title IS NOT NULL"})
     silver, drop_counts = expect_drop(warned, {"valid_count": "click_count > 0"})

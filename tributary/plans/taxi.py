@@ -30,7 +30,7 @@ DROPOFF = "tpep_dropoff_datetime"
 TRIP_COLS = ["trip_id", PICKUP, DROPOFF, "trip_distance", "fare_amount", "pickup_zip", "dropoff_zip"]
 PICKUP_FEATURES = ["mean_fare_window_1h_pickup_zip", "count_trips_window_1h_pickup_zip"]
 DROPOFF_FEATURES = ["count_trips_window_30m_dropoff_zip", "dropoff_is_weekend"]
-SPLIT = dt.datetime(2024, 2, 15)
+SPLIT = dt.datetime(2024, 2, 15, tzinfo=dt.timezone.utc)
 
 
 def _trips(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +53,7 @@ def taxi_fare_histogram(spark: SparkSession, root: str) -> DataFrame:
 def taxi_sample(spark: SparkSession, root: str) -> DataFrame:
     """A reproducible 10% Bernoulli sample (seed 7) of January 2024 pickups."""
     jan = _trips(spark, root).where(
-        (F.col(PICKUP) >= F.lit(dt.datetime(2024, 1, 1))) & (F.col(PICKUP) < F.lit(dt.datetime(2024, 2, 1)))
+        (F.col(PICKUP) >= F.lit(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))) & (F.col(PICKUP) < F.lit(dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)))
     )
     return jan.sample(withReplacement=False, fraction=0.1, seed=7)
 
@@ -102,7 +102,7 @@ def taxi_feature_table_merge(spark: SparkSession, root: str) -> DataFrame:
     """January features written first, then February features with a new max-fare column
     merged in by (zip, ts), letting the table schema grow."""
     trips = _trips(spark, root)
-    cut = F.lit(dt.datetime(2024, 2, 1))
+    cut = F.lit(dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc))
     first = _write_features(spark, pickup_features(trips.where(F.col(PICKUP) < cut)), "taxi_features_v1")
     second = pickup_features(trips.where(F.col(PICKUP) >= cut), with_max=True)
     merged = upsert(first, second, ["zip", "ts"], evolve=True).table
@@ -307,7 +307,7 @@ def taxi_zip_live_totals(spark: SparkSession, root: str) -> DataFrame:
 def taxi_cluster_by(spark: SparkSession, root: str) -> DataFrame:
     """Trips rewritten clustered by pickup zip, then pickup time."""
     trips = _trips(spark, root)
-    n = max(4, layout.file_count(spark, trips, 8 * 1024 * 1024))
+    n = max(4, layout.file_count(spark, trips))
     path = work_dir(spark, "taxi_clustered")
     layout.cluster_by(trips, ["pickup_zip", PICKUP], n).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*TRIP_COLS)
@@ -316,7 +316,7 @@ def taxi_cluster_by(spark: SparkSession, root: str) -> DataFrame:
 def taxi_zorder(spark: SparkSession, root: str) -> DataFrame:
     """Trips rewritten in Z-order of pickup and drop-off zip."""
     trips = _trips(spark, root)
-    n = max(4, layout.file_count(spark, trips, 8 * 1024 * 1024))
+    n = max(4, layout.file_count(spark, trips))
     path = work_dir(spark, "taxi_zorder")
     layout.zorder_by(trips, ["pickup_zip", "dropoff_zip"], n).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*TRIP_COLS)
@@ -334,7 +334,7 @@ def taxi_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Trips stored by pickup month, several files per month; one row per data file with
     its month, name, size, modification time and row count."""
     trips = _trips(spark, root).withColumn("pickup_month", month_key(PICKUP))
-    n = max(4, layout.file_count(spark, trips, 8 * 1024 * 1024))
+    n = max(4, layout.file_count(spark, trips))
     path = work_dir(spark, "taxi_by_month")
     trips.repartition(n).write.mode("overwrite").partitionBy("pickup_month").parquet(path)
     return layout.file_inventory(spark, path).drop("path")
@@ -344,7 +344,7 @@ def taxi_layout_report(spark: SparkSession, root: str) -> DataFrame:
     """Trips stored clustered by pickup zip; per file the range of zip, fare and pickup
     time, and which files each of the ``LAYOUT_RANGES`` filters must read."""
     trips = _trips(spark, root)
-    n = max(4, layout.file_count(spark, trips, 8 * 1024 * 1024))
+    n = max(4, layout.file_count(spark, trips))
     path = work_dir(spark, "taxi_layout")
     layout.cluster_by(trips, ["pickup_zip", PICKUP], n).write.mode("overwrite").parquet(path)
     report = layout.layout_report(spark, path, ["pickup_zip", "fare_amount", PICKUP], LAYOUT_RANGES)
@@ -359,7 +359,9 @@ def taxi_share_partitions(spark: SparkSession, root: str) -> DataFrame:
     (2024-01 AND zip 10001) OR 2024-02, and is written to its own folder."""
     trips = _trips(spark, root).withColumn("pickup_month", month_key(PICKUP))
     base = work_dir(spark, "taxi_share_partitions")
-    trips.write.mode("overwrite").partitionBy("pickup_month", "pickup_zip").parquet(f"{base}/table")
+    # One partition's rows go to few tasks, more for a large one, so no task writes to every folder.
+    dealt = trips.hint("rebalance", "pickup_month", "pickup_zip")
+    dealt.write.mode("overwrite").partitionBy("pickup_month", "pickup_zip").parquet(f"{base}/table")
     stored = spark.read.schema(trips.schema).parquet(f"{base}/table")
     specs = [{"pickup_month": "2024-01", "pickup_zip": 10001}, {"pickup_month": "2024-02"}]
     extract = stored.where(partition_filter(specs))
@@ -506,3 +508,23 @@ WHERE (strftime(tpep_pickup_datetime, '%Y-%m') = '2024-01' AND pickup_zip = 1000
 """
 
 TAXI_REWRITE_SQL = "SELECT * FROM taxi_trips"
+
+
+# ---------------------------------------------------------------- daily rollup
+
+TAXI_ZONE_DAILY_SQL = """
+SELECT pickup_zip, CAST(tpep_pickup_datetime AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS trips, sum(fare_amount) AS fare_sum, sum(fare_amount) / count(*) AS fare_mean
+FROM taxi_trips GROUP BY ALL
+"""
+
+
+def zone_daily(trips: DataFrame) -> DataFrame:
+    """Trips, fares and mean fare per pickup zip and UTC day."""
+    total = F.sum("fare_amount")
+    return trips.groupBy("pickup_zip", F.to_date(PICKUP).alias("day")).agg(
+        F.count(F.lit(1)).alias("trips"), total.alias("fare_sum"), (total / F.count(F.lit(1))).alias("fare_mean")
+    )
+
+
+def taxi_zone_daily(spark: SparkSession, root: str) -> DataFrame:
+    return zone_daily(_trips(spark, root))

@@ -329,7 +329,7 @@ def policy_report(policies: DataFrame) -> DataFrame:
     )
     keys = F.map_keys(F.from_json("definition", T.MapType(S, S)))
     tags = F.filter(F.coalesce(keys, F.array().cast("array<string>")), lambda k: k.startswith("custom_tags."))
-    names = F.array_sort(F.array_distinct(F.transform(tags, lambda k: F.substring(k, len("custom_tags.") + 1, 1 << 20))))
+    names = F.array_sort(F.array_distinct(F.transform(tags, lambda k: F.call_function("substring", k, F.lit(len("custom_tags.") + 1)))))
     return policies.select("policy_id", "name", value.alias("autotermination_minutes"), names.alias("tag_names"))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,12 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The path of a new folder under the checkpoint root for one run of one job; what writes there makes it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(spark: SparkSession, df, name: str, partition_by: list[str] | None = None):
@@ -55,6 +50,8 @@ def materialize(spark: SparkSession, df, name: str, partition_by: list[str] | No
     read it back: the result is durable (survives lost executors) and its lineage is cut.
     """
     path = work_dir(spark, name)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)  # each folder is written by few tasks
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
