@@ -23,25 +23,21 @@ _INSIDE = np.arange(256) != 10
 BLOCK_BYTES = 1 << 20  # of a family's lines that a task compares with as many others
 
 
-def segments(length: int, count: int) -> list[tuple[int, int]]:
-    """Begin and size of ``count`` segments of a line, the longer ones last."""
-    size, longer = divmod(length, count)
-    sizes = [size + (k >= count - longer) for k in range(count)]
-    return [(sum(sizes[:k]), sizes[k]) for k in range(count)]
+def segment(length: np.ndarray, k: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and size of the k-th of ``count`` segments of lines, of which the last ones are longer by one."""
+    size, longer = length // count, length % count
+    return k * size + np.maximum(0, k - (count - longer)), size + (k >= count - longer)
 
 
-def probes(length: int, edits: int) -> list[tuple[int, int, int, int]]:
-    """Where a line looks for segments of lines that are no longer: (their length, segment, begin in the line, size).
+def shifts(edits: int) -> list[tuple[int, int, int]]:
+    """How a line looks for segments of lines that are no longer: (difference in length, segment, shift of its place).
 
     If k segments before one are changed, the rest has at most ``edits - k`` edits left; this bounds how far a shared segment can have moved.
     """
     found = []
-    for other in range(max(0, length - edits), length + 1):
-        gap = length - other
-        for k, (begin, size) in enumerate(segments(other, edits + 1)):
-            low = max(0, begin - k, begin + gap - (edits - k))
-            high = min(length - size, begin + k, begin + gap + (edits - k))
-            found.extend((other, k, at, size) for at in range(low, high + 1))
+    for gap in range(edits + 1):
+        for k in range(edits + 1):
+            found.extend((gap, k, shift) for shift in range(max(-k, gap - (edits - k)), min(k, gap + edits - k) + 1))
     return found
 
 
@@ -103,15 +99,13 @@ def _postings(edits: int, shortest: int):
                 sums = np.zeros(len(data) + 1, np.uint64)
                 np.cumsum(_VALUES[data] * power[: len(data)], out=sums[1:])
                 sketch = _sketch(data.astype(np.uint64), first)
-                for length in np.unique(size[own]):
-                    same = np.flatnonzero(size[own] == length)
-                    places = [(length, k, b, s, True) for k, (b, s) in enumerate(segments(int(length), edits + 1))]
-                    own_places = {x[:4] for x in places}
-                    places += [(*x, False) for x in probes(int(length), edits) if x not in own_places]
-                    for other, k, b, s, posted in places:
-                        i = first[same] + b
-                        key = mixed((sums[i + s] - sums[i]) * inverse[i] + np.uint64(int(other) * 64 + k))
-                        found.append((key, name[own][same], sketch[same], np.full(len(same), length), np.full(len(same), posted)))
+                for gap, k, shift in shifts(edits):
+                    at_segment, long = segment(size[own] - gap, k, edits + 1)
+                    i = at_segment + shift
+                    fits = (i >= 0) & (i + long <= size[own])
+                    i = (first + i)[fits]
+                    key = mixed((sums[i + long[fits]] - sums[i]) * inverse[i] + ((size[own] - gap)[fits] * 64 + k).astype(np.uint64))
+                    found.append((key, name[own][fits], sketch[fits], size[own][fits], np.full(len(i), gap == shift == 0)))
             key, names, sketches, sizes, posted = (np.concatenate(x) for x in zip(*found, strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(names.view(np.int64)), pa.array(sketches.view(np.int64)), pa.array(sizes.astype(np.int32)), pa.array(posted)], names=["bucket", "line", "sketch", "size", "posted"])
 
