@@ -208,3 +208,15 @@ def slice_changes(log: DataFrame, keys: Sequence[str], in_slice: Column, since:
         *keys, CV, TS, F.explode(_diff_rows(F.col("__old"), F.col("__new"), vals)).alias("__c")
     )
     return out.select(*keys, *[F.col(f"__c.{c}") for c in vals], F.col(f"__c.{CT}").alias(CT), CV, TS)
+
+
+def validity(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The full history as validity periods: one row per change that sets values, from its version up to, but not including, that of the key's next change.
+
+    ``to_version`` and ``valid_to`` are NULL while the values still hold. A delete ends a period and starts none. Copies of a change count once.
+    A window holds one key's changes, at most a few per version.
+    """
+    changes = log.where(F.col(CT) != "update_preimage").dropDuplicates([*keys, CT, CV])
+    following = Window.partitionBy(*keys).orderBy(CV, F.col(CT) != "delete")
+    ended = changes.withColumn("to_version", F.lead(CV).over(following)).withColumn("valid_to", F.lead(TS).over(following))
+    return ended.where(F.col(CT) != "delete").withColumnsRenamed({CV: "from_version", TS: "valid_from"}).drop(CT)

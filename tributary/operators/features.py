@@ -131,3 +131,11 @@ def _duration_micros(text: str) -> int:
     n, unit = text.split()
     scale = {"minute": 60, "minutes": 60, "hour": 3600, "hours": 3600, "day": 86400, "days": 86400}[unit]
     return int(n) * scale * 1_000_000
+
+
+def keyed_lookup(left: DataFrame, features: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``left`` with feature ``columns`` of the row that has equal ``keys``, one or several; NULLs where there is none.
+
+    ``features`` must hold one row per key. A NULL in any key matches nothing.
+    """
+    return left.join(features.select(*keys, *columns), list(keys), "left")

@@ -8,7 +8,7 @@ its progress in a checkpoint under the checkpoint root and runs with the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.operators import layout
@@ -20,7 +20,7 @@ from tributary.streaming.files import drain_foreach_batch, drain_to_files, file_
 COUNT_COLS = ["window_start", "window_end", "action", "count"]
 
 
-def _events(spark: SparkSession, root: str, max_files: int = 1) -> DataFrame:
+def _events(spark: SparkSession, root: str, max_files: int = 1000) -> DataFrame:
     schema = table(spark, root, "activity_stream").schema
     return file_stream(spark, table_path(root, "activity_stream"), schema, max_files=max_files)
 
@@ -204,3 +204,34 @@ FROM s GROUP BY ALL
 ACTIVITY_DEVICE_UPSERT_SQL = f"""
 SELECT device, COUNT(*) AS events, MAX({_EVENT_TIME}) AS last_event_time FROM activity_stream GROUP BY device
 """
+
+
+# ---------------------------------------------------------------- sessions
+
+ACTIVITY_SESSIONS_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (id) user_id, {_EVENT_TIME} AS t FROM activity_stream),
+g AS (SELECT *, COALESCE(t - lag(t) OVER (PARTITION BY user_id ORDER BY t) >= INTERVAL 30 MINUTE, true) AS new FROM e),
+s AS (SELECT *, count_if(new) OVER (PARTITION BY user_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS n FROM g)
+SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS events FROM s GROUP BY user_id, n
+"""
+
+
+def sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Events of a user that follow each other by less than the gap, as one row each: start, end and number.
+
+    Time is first cut into pieces as long as the gap. Events within a piece always belong together, so they collapse to one row before the
+    shuffle, and the window over a user's pieces stays short however many events the user has.
+    """
+    gap = gap_minutes * 60_000_000
+    at = F.unix_micros("event_time")
+    pieces = events.groupBy("user_id", F.floor(at / gap).alias("piece")).agg(F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy("user_id").orderBy("piece")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(in_order) >= gap, F.lit(True))
+    numbered = pieces.withColumn("starts", starts.cast("int")).withColumn("session", F.sum("starts").over(in_order))
+    found = numbered.groupBy("user_id", "session").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("events"))
+    return found.select("user_id", F.timestamp_micros("first").alias("session_start"), F.timestamp_micros("last").alias("session_end"), "events")
+
+
+def activity_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of all events the stream delivered, each once, wherever a late one falls."""
+    return sessions(activity_stream_ingest(spark, root).select("id", "user_id", "event_time").dropDuplicates(["id"]))

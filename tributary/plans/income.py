@@ -12,6 +12,7 @@ row scored in the first of those weeks.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -238,26 +239,27 @@ def income_monitor_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh_quality(spark, stored, log, labels, new_log, new_labels)
 
 
-def roc_auc(labelled: DataFrame) -> DataFrame:
-    """Exact ROC AUC with ties counting one half (the Mann-Whitney statistic).
+def roc_auc(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Exact ROC AUC with ties counting one half (the Mann-Whitney statistic), of all rows or per group of ``by``.
 
     Rows collapse to one row per score first; cumulative negatives per score come
     from :func:`tributary.operators.ordered.running_totals`, never a global sort.
     """
     rows = labelled.where(F.col("label").isNotNull())
     pos = F.col("label") == POSITIVE
-    per_score = rows.groupBy(F.lit(0).alias("__g"), F.col("probability").alias("score")).agg(
+    groups = list(by) or ["__g"]
+    per_score = rows.withColumn("__g", F.lit(0)).groupBy(*groups, F.col("probability").alias("score")).agg(
         F.count_if(pos).cast("bigint").alias("pos"), F.count_if(~pos).cast("bigint").alias("neg")
     )
-    cum = ordered.running_totals(per_score, ["__g"], "score", ["neg"])
+    cum = ordered.running_totals(per_score, groups, "score", ["neg"])
     below = F.col("cum_neg") - F.col("neg")
-    u = cum.agg(
+    u = cum.groupBy(*by).agg(
         F.sum(F.col("pos") * (below + F.col("neg") / 2)).alias("u"),
         F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("negatives"),
     )
     p, n = F.col("positives"), F.col("negatives")
-    return u.select(F.when((p > 0) & (n > 0), F.col("u") / (p.cast("double") * n)).alias("auc"), "positives", "negatives")
+    return u.select(*by, F.when((p > 0) & (n > 0), F.col("u") / (p.cast("double") * n)).alias("auc"), "positives", "negatives")
 
 
 def income_roc_auc(spark: SparkSession, root: str) -> DataFrame:
@@ -812,3 +814,37 @@ FROM mom m LEFT JOIN ks USING (w, model_version, column_name) LEFT JOIN js USING
 
 INCOME_DRIFT_BASELINE_SQL = _drift_sql(False)
 INCOME_DRIFT_CONSECUTIVE_SQL = _drift_sql(True)
+
+
+# ---------------------------------------------------------------- champion
+
+INCOME_CHAMPION_MODEL_SQL = f"""
+WITH {_CTE},
+r AS (SELECT TIMESTAMPTZ '2024-02-05 00:00:00+00' + to_days(7 * CAST(floor((epoch_us(scored_at) - epoch_us(TIMESTAMPTZ '2024-02-05 00:00:00+00'))
+             / (7 * 86400 * 1000000.0)) AS INTEGER)) AS week_start, model_version, scored_at, probability, label = '>50K' AS y
+      FROM lab WHERE label IS NOT NULL),
+s AS (SELECT week_start, model_version, probability, count_if(y) AS p, count_if(NOT y) AS n, max(scored_at) AS latest FROM r GROUP BY ALL),
+k AS (SELECT *, COALESCE(sum(n) OVER (PARTITION BY week_start, model_version ORDER BY probability ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM s),
+v AS (SELECT week_start, model_version, CAST(sum(p + n) AS BIGINT) AS labelled, max(latest) AS latest,
+             CASE WHEN sum(p) > 0 AND sum(n) > 0 THEN CAST(sum(p * (below + n / 2.0)) AS DOUBLE) / (CAST(sum(p) AS DOUBLE) * sum(n)) END AS auc
+      FROM k GROUP BY ALL)
+SELECT week_start, model_version, labelled, auc, auc IS NOT NULL AND
+       row_number() OVER (PARTITION BY week_start ORDER BY auc DESC NULLS LAST, latest DESC, model_version DESC) = 1 AS champion
+FROM v
+"""
+
+
+def champions(labelled: DataFrame) -> DataFrame:
+    """Per week and model version its AUC, and whether it is the week's best: ties go to the version that scored last, then to the greater name."""
+    keys = ["window_start", "model_version"]
+    rows = with_week(labelled.where(F.col("label").isNotNull()))
+    scored = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("labelled"), F.max("scored_at").alias("latest"))
+    found = scored.join(roc_auc(rows, keys), keys, "left")
+    best = Window.partitionBy("window_start").orderBy(F.desc_nulls_last("auc"), F.desc("latest"), F.desc("model_version"))  # a row per version
+    champion = F.col("auc").isNotNull() & (F.row_number().over(best) == 1)
+    return found.select(F.col("window_start").alias("week_start"), "model_version", "labelled", "auc", champion.alias("champion"))
+
+
+def income_champion_model(spark: SparkSession, root: str) -> DataFrame:
+    labelled = attach_labels(_log(spark, root), _labels(spark, root))
+    return champions(materialize(spark, labelled.select("scored_at", "model_version", "probability", "label"), "income_labelled"))

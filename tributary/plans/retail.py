@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.operators.quality import expect_drop, expect_warn
+from tributary.session import work_dir
 from tributary.sources.tables import table
 
 # Highest-spending customers after a date, as plain SQL over the two tables.
@@ -108,3 +109,62 @@ def top_referrers(silver: DataFrame, page: str, k: int = 10) -> DataFrame:
         "prev_title",
         "click_count",
     )
+
+
+# ---------------------------------------------------------------- sales mart
+
+RETAIL_SALES_MART_SQL = """
+SELECT CAST(date_trunc('month', o_orderdate AT TIME ZONE 'UTC') AS DATE) AS month, n_name AS nation, p_type AS product_type,
+       CAST(sum(l_quantity) AS DOUBLE) AS quantity, CAST(sum(l_extendedprice * (1 - l_discount)) AS DOUBLE) AS revenue
+FROM lineitem LEFT JOIN orders ON l_orderkey = o_orderkey LEFT JOIN customer ON o_custkey = c_custkey
+LEFT JOIN nation ON c_nationkey = n_nationkey LEFT JOIN part ON l_partkey = p_partkey
+GROUP BY ALL
+"""
+MART_SCHEMA = "month DATE, nation STRING, product_type STRING, quantity DOUBLE, revenue DOUBLE"
+
+
+def sales(lines: DataFrame, orders: DataFrame, customers: DataFrame, nations: DataFrame, parts: DataFrame) -> DataFrame:
+    """Quantity and revenue per month of order, customer's nation and product type; every line counts, with NULL for what it lacks.
+
+    Lines are summed per part before parts are joined, so that lines without a part, or of a popular one, don't meet in one task.
+    """
+    homes = customers.join(nations, F.col("c_nationkey") == F.col("n_nationkey"), "left").select("c_custkey", F.col("n_name").alias("nation"))
+    placed = orders.join(homes, F.col("o_custkey") == F.col("c_custkey"), "left")
+    placed = placed.select("o_orderkey", F.trunc("o_orderdate", "month").alias("month"), "nation")
+    revenue = F.col("l_extendedprice") * (1 - F.col("l_discount"))
+    per_part = (
+        lines.join(placed, F.col("l_orderkey") == F.col("o_orderkey"), "left")
+        .groupBy("month", "nation", "l_partkey")
+        .agg(F.sum("l_quantity").cast("double").alias("quantity"), F.sum(revenue).cast("double").alias("revenue"))
+    )
+    typed = per_part.join(parts.select("p_partkey", F.col("p_type").alias("product_type")), F.col("l_partkey") == F.col("p_partkey"), "left")
+    return typed.groupBy("month", "nation", "product_type").agg(F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"))
+
+
+def create_mart(spark: SparkSession, name: str, path: str, rows: DataFrame) -> None:
+    """Create the table ``name``, stored by month under ``path``, from a query."""
+    spark.sql(
+        f"CREATE TABLE {name} USING parquet PARTITIONED BY (month) LOCATION '{path}' AS SELECT nation, product_type, quantity, revenue, month FROM {{rows}}",
+        rows=rows.hint("rebalance", "month"),
+    )
+
+
+def reload_month(spark: SparkSession, name: str, rows: DataFrame, month: dt.date) -> None:
+    """Replace one month of the table by what ``rows`` hold of it; the filter reaches the scan of the orders, other months stay as they are."""
+    spark.sql(
+        f"INSERT OVERWRITE {name} PARTITION (month = DATE'{month}') SELECT nation, product_type, quantity, revenue FROM {{rows}}",
+        rows=rows.where(F.col("month") == F.lit(month)),
+    )
+
+
+def retail_sales_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Build the sales mart and load its latest month a second time, as after a correction."""
+    rows = sales(*[table(spark, root, t) for t in ("lineitem", "orders", "customer", "nation", "part")])
+    path = work_dir(spark, "sales_mart")
+    name = "sales_mart_" + path.rsplit("-", 1)[1]
+    create_mart(spark, name, path, rows)
+    latest = spark.table(name).agg(F.max("month")).first()[0]
+    if latest is not None:
+        reload_month(spark, name, rows, latest)
+    spark.sql(f"DROP TABLE {name}")  # from the catalog alone: the files belong to the path
+    return spark.read.schema(MART_SCHEMA).parquet(path).select("month", "nation", "product_type", "quantity", "revenue")

@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.operators.append_only import append_new
 from tributary.operators.gaps import fill_from_neighbours
 from tributary.operators.merge import unique_by_key, upsert
-from tributary.session import materialize
+from tributary.session import materialize, work_dir
 from tributary.sources.tables import table
 
 # Value a device reports when a reading is garbled.
@@ -145,3 +146,19 @@ SENSOR_DATE_PARTITION_SCAN_SQL = """
 SELECT *, CAST(reading_time AS DATE) AS reading_date FROM sensor_readings
 WHERE reading_time >= TIMESTAMPTZ '2024-06-11 06:00:00+00' AND reading_time < TIMESTAMPTZ '2024-06-11 18:00:00+00'
 """
+
+SENSOR_APPEND_ONLY_LOAD_SQL = """
+WITH s AS (SELECT DISTINCT * EXCLUDE (load_batch) FROM sensor_readings WHERE load_batch = 0),
+i AS (SELECT DISTINCT * EXCLUDE (load_batch) FROM sensor_readings WHERE load_batch = 1)
+SELECT id, CASE WHEN id NOT IN (SELECT id FROM s) THEN 'appended' WHEN id IN (SELECT id FROM (FROM i INTERSECT FROM s)) THEN 'unchanged' ELSE 'rejected' END AS outcome
+FROM i
+"""
+
+
+def sensor_append_only_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the backfill into the stored readings without touching any of them: what became of each incoming reading."""
+    readings = table(spark, root, "sensor_readings")
+    history, backfill = (readings.where(F.col("load_batch") == n).drop("load_batch").dropDuplicates(["id"]) for n in (0, 1))
+    path = work_dir(spark, "sensor_append_only")
+    history.write.parquet(path)
+    return append_new(spark, path, backfill, ["id"], work_dir(spark, "sensor_quarantine")).select("id", "outcome")

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from tributary.functions.time import ceil_to_grid, is_weekend, month_key
 from tributary.operators import layout
-from tributary.operators.features import asof_join, windowed_features
+from tributary.operators.features import asof_join, keyed_lookup, windowed_features
 from tributary.operators.merge import upsert
 from tributary.operators.stats import column_summary, fixed_width_histogram, regression_aggs
-from tributary.session import work_dir
+from tributary.operators.widen import widen, widening_report
+from tributary.session import materialize, work_dir
 from tributary.sources.tables import table, table_path
 from tributary.streaming.files import drain_foreach_batch, file_stream
 
@@ -254,7 +255,7 @@ def taxi_feature_stream(spark: SparkSession, root: str) -> DataFrame:
     nothing; the table is the last written row per (zip, ts).
     """
     trips = _trips(spark, root)
-    stream = file_stream(spark, table_path(root, "taxi_trips"), trips.schema, max_files=1)
+    stream = file_stream(spark, table_path(root, "taxi_trips"), trips.schema)
     feats = pickup_features(stream)
     base = work_dir(spark, "taxi_feature_stream")
 
@@ -528,3 +529,52 @@ def zone_daily(trips: DataFrame) -> DataFrame:
 
 def taxi_zone_daily(spark: SparkSession, root: str) -> DataFrame:
     return zone_daily(_trips(spark, root))
+
+
+# ---------------------------------------------------------------- routes
+
+ROUTE = ["pickup_zip", "dropoff_zip"]
+ROUTE_FEATURES = ["route_trips", "route_mean_fare", "route_mean_distance"]
+
+TAXI_ROUTE_TRAINING_SET_SQL = """
+WITH t AS (SELECT DISTINCT * FROM taxi_trips),
+f AS (SELECT pickup_zip, dropoff_zip, count(*) AS route_trips, avg(fare_amount) AS route_mean_fare, avg(trip_distance) AS route_mean_distance
+      FROM t WHERE tpep_pickup_datetime < TIMESTAMPTZ '2024-02-01 00:00:00+00' AND dropoff_zip IS NOT NULL GROUP BY ALL)
+SELECT trip_id, pickup_zip, dropoff_zip, trip_distance, route_trips, route_mean_fare, route_mean_distance, fare_amount
+FROM t LEFT JOIN f USING (pickup_zip, dropoff_zip) WHERE tpep_pickup_datetime >= TIMESTAMPTZ '2024-02-01 00:00:00+00'
+"""
+
+
+def route_features(trips: DataFrame) -> DataFrame:
+    """Trips, mean fare and mean distance per direction of travel between two zips."""
+    return trips.where(F.col("dropoff_zip").isNotNull()).groupBy(*ROUTE).agg(
+        F.count(F.lit(1)).alias("route_trips"), F.avg("fare_amount").alias("route_mean_fare"), F.avg("trip_distance").alias("route_mean_distance")
+    )
+
+
+def taxi_route_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Trips from February 2024 on with what was known of their route before, and their fare as label."""
+    trips, start = _trips(spark, root), F.lit(dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc))
+    features = _write_features(spark, route_features(trips.where(F.col(PICKUP) < start).dropDuplicates()), "taxi_route_features")
+    later = trips.where(F.col(PICKUP) >= start).dropDuplicates()
+    return keyed_lookup(later, features, ROUTE, ROUTE_FEATURES).select("trip_id", *ROUTE, "trip_distance", *ROUTE_FEATURES, "fare_amount")
+
+
+# ---------------------------------------------------------------- column types
+
+TYPE_CHANGES = {"pickup_zip": "BIGINT", "dropoff_zip": "DOUBLE", "trip_id": "INT", "fare_amount": "FLOAT", DROPOFF: "DATE"}
+
+TAXI_WIDEN_TYPES_SQL = """
+SELECT 'pickup_zip' AS column_name, 'BIGINT' AS new_type, true AS accepted, CAST(0 AS BIGINT) AS lossy_rows
+UNION ALL SELECT 'dropoff_zip', 'DOUBLE', true, 0
+UNION ALL SELECT 'trip_id', 'INT', false, count_if(trip_id NOT BETWEEN -2147483648 AND 2147483647) FROM taxi_trips
+UNION ALL SELECT 'fare_amount', 'FLOAT', false, count_if(CAST(CAST(fare_amount AS FLOAT) AS DOUBLE) <> fare_amount) FROM taxi_trips
+UNION ALL SELECT 'tpep_dropoff_datetime', 'DATE', false, count_if(date_trunc('day', tpep_dropoff_datetime) <> tpep_dropoff_datetime) FROM taxi_trips
+"""
+
+
+def taxi_widen_types(spark: SparkSession, root: str) -> DataFrame:
+    """Store the trips with the type changes that can't lose anything, and report on all that were asked for."""
+    trips = _trips(spark, root)
+    materialize(spark, widen(trips, TYPE_CHANGES), "taxi_widened")
+    return widening_report(trips, TYPE_CHANGES)

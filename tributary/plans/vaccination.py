@@ -245,3 +245,19 @@ SELECT site_id, country, num_vaccinated, available_doses FROM vaccination_change
 WHERE _change_type <> 'update_preimage'
 QUALIFY _commit_version = max(_commit_version) OVER (PARTITION BY site_id) AND _change_type <> 'delete'
 """
+
+
+# ---------------------------------------------------------------- validity periods
+
+VACCINATION_VALIDITY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM vaccination_changes WHERE _change_type <> 'update_preimage'),
+n AS (SELECT *, lead(_commit_version) OVER w AS to_version, lead(_commit_timestamp) OVER w AS valid_to
+      FROM c WINDOW w AS (PARTITION BY site_id ORDER BY _commit_version, _change_type <> 'delete'))
+SELECT site_id, country, num_vaccinated, available_doses, _commit_version AS from_version, to_version, _commit_timestamp AS valid_from, valid_to
+FROM n WHERE _change_type <> 'delete'
+"""
+
+
+def vaccination_validity(spark: SparkSession, root: str) -> DataFrame:
+    """Every state a site ever had, with the versions and times between which it held."""
+    return ch.validity(_log(spark, root), KEYS).select(*SITE_COLS, "from_version", "to_version", "valid_from", "valid_to")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tributary.session import materialize
 from tributary.sources.tables import table
 
 # Endpoint -> (list name in the payload, identifier field of a list element).
@@ -469,3 +470,82 @@ f AS (SELECT job_id, [
         {{'finding': 'multi_task', 'holds': json_extract_string(s, '$.format') = 'MULTI_TASK'}}] AS fs FROM j)
 SELECT job_id, x.finding FROM (SELECT job_id, unnest(fs) AS x FROM f) WHERE x.holds
 """
+
+
+# ---------------------------------------------------------------- chargeback
+
+RUN_CLUSTER = T.StructType(
+    [
+        T.StructField("execution_duration", L),
+        T.StructField("cluster_instance", T.StructType([T.StructField("cluster_id", S)])),
+    ]
+)
+CLUSTER_CORES = T.StructType(
+    [T.StructField("cluster_id", S), T.StructField("cluster_cores", T.DoubleType()), T.StructField("custom_tags", STR_MAP)]
+)
+MS_PER_HOUR = 3_600_000
+
+WORKSPACE_CHARGEBACK_SQL = f"""
+WITH runs AS (SELECT {_s("cluster_instance.cluster_id")} AS cluster_id, CAST({_s("execution_duration")} AS BIGINT) AS ms FROM {_res("jobs/runs/list")}),
+clusters AS (SELECT {_s("cluster_id")} AS cluster_id, CAST({_s("cluster_cores")} AS DOUBLE) AS cores, {_s('custom_tags."Cost Center"')} AS cost_center
+             FROM {_res("clusters/list")})
+SELECT cost_center, count(*) AS runs, sum(COALESCE(cores * ms / 3600000.0, 0)) AS core_hours
+FROM runs LEFT JOIN clusters USING (cluster_id) GROUP BY cost_center
+"""
+
+
+def chargeback(runs: DataFrame, clusters: DataFrame, tag: str) -> DataFrame:
+    """Runs and core-hours per value of the cluster tag ``tag``; NULL collects runs without a value or a listed cluster.
+
+    Runs are summed per cluster before the join, so a cluster that runs most jobs costs one row.
+    """
+    per_cluster = runs.groupBy(F.col("cluster_instance.cluster_id").alias("cluster_id")).agg(
+        F.count(F.lit(1)).alias("runs"), F.sum("execution_duration").alias("ms")
+    )
+    hours = F.coalesce(F.col("cluster_cores") * F.col("ms") / MS_PER_HOUR, F.lit(0.0))
+    joined = per_cluster.join(clusters, "cluster_id", "left")
+    return joined.groupBy(F.col("custom_tags")[tag].alias("cost_center")).agg(F.sum("runs").alias("runs"), F.sum(hours).alias("core_hours"))
+
+
+def workspace_chargeback(spark: SparkSession, root: str) -> DataFrame:
+    """What each cost centre's clusters spent on job runs."""
+    records = _records(spark, root)
+    return chargeback(resources(records, "jobs/runs/list", RUN_CLUSTER), resources(records, "clusters/list", CLUSTER_CORES), "Cost Center")
+
+
+# ---------------------------------------------------------------- libraries
+
+WORKSPACE_LIBRARY_INVENTORY_SQL = f"""
+WITH libraries AS (SELECT CAST({_s("job_id")} AS BIGINT) AS job_id, unnest(json_extract(r, '$.settings.libraries[*]')) AS l FROM {_res("jobs/list")}),
+named AS (SELECT job_id, k.key AS kind, CASE WHEN k.type = 'VARCHAR' THEN json_extract_string(k.value, '$')
+                 ELSE COALESCE(json_extract_string(k.value, '$.package'), json_extract_string(k.value, '$.coordinates')) END AS library
+          FROM libraries, json_each(l) AS k)
+SELECT kind, library, count(DISTINCT job_id) AS jobs, list_sort(list(DISTINCT job_id)) AS job_ids FROM named GROUP BY ALL
+"""
+
+
+def stored_variants(spark: SparkSession, records: DataFrame, endpoint: str) -> DataFrame:
+    """Store the resources of one endpoint, one per identifier, as VARIANT values: no schema is declared, every field is kept."""
+    one = elements(records.where(F.col("endpoint") == endpoint)).groupBy("resource_id").agg(F.min("element").alias("element"))
+    return materialize(spark, one.select("resource_id", F.try_parse_json("element").alias("record")), "workspace_variants")
+
+
+def library_inventory(spark: SparkSession, jobs: DataFrame) -> DataFrame:
+    """Each library that jobs install, by kind and name, with the jobs' ids; ``jobs`` comes from :func:`stored_variants`."""
+    named = spark.sql(
+        """
+        SELECT try_variant_get(record, '$.job_id', 'bigint') AS job_id, named.key AS kind,
+               CASE WHEN schema_of_variant(named.value) = 'STRING' THEN try_variant_get(named.value, '$', 'string')
+                    ELSE coalesce(try_variant_get(named.value, '$.package', 'string'), try_variant_get(named.value, '$.coordinates', 'string')) END AS library
+        FROM {jobs},
+             LATERAL variant_explode(try_variant_get(record, '$.settings.libraries', 'variant')) AS listed,
+             LATERAL variant_explode(listed.value) AS named
+        """,
+        jobs=jobs,
+    )
+    ids = F.array_sort(F.collect_set("job_id"))
+    return named.groupBy("kind", "library").agg(F.count_distinct("job_id").alias("jobs"), ids.alias("job_ids"))
+
+
+def workspace_library_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return library_inventory(spark, stored_variants(spark, _records(spark, root), "jobs/list"))
