@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -103,3 +104,52 @@ def drain_to_memory(stream: DataFrame, name: str, checkpoint: str, output_mode:
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+
+
+def _leaves(fields: T.StructType, path: tuple[str, ...] = ()) -> dict[tuple[str, ...], T.DataType]:
+    """The fields of a nested type that hold values, by their path."""
+    found = {}
+    for f in fields:
+        found |= _leaves(f.dataType, (*path, f.name)) if isinstance(f.dataType, T.StructType) else {(*path, f.name): f.dataType}
+    return found
+
+
+def _nested(leaves: dict[tuple[str, ...], T.DataType]) -> T.StructType:
+    fields: dict = {}
+    for (first, *rest), kind in leaves.items():
+        if rest:
+            fields.setdefault(first, {})[tuple(rest)] = kind
+        else:
+            fields[first] = kind
+    return T.StructType([T.StructField(n, _nested(f) if isinstance(f, dict) else f) for n, f in fields.items()])
+
+
+def follow_json(spark: SparkSession, source: str, target: str, checkpoint: str, hints: dict[str, T.DataType], max_files: int = 1000) -> None:
+    """Load the JSON objects, one per line, of new files under ``source`` into a table that gains a column whenever files bring a new field.
+
+    Nested fields become columns of their own, named for their last part. Each micro-batch is read with the fields that its own objects hold; ``hints`` fixes the
+    types of columns by name, others are inferred. A batch is written to ``<target>/table/_batch=<id>``, and its row count to
+    ``<target>/progress/_batch=<id>``; a batch that runs again after a stop replaces both, so nothing is lost or repeated.
+    """
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.where(F.length(F.trim("value")) > 0)
+        shape = lines.agg(F.schema_of_variant_agg(F.parse_json("value"))).first()[0]
+        if not shape.startswith("OBJECT<"):
+            return  # no rows
+        found = _leaves(T.StructType.fromDDL(shape.replace("OBJECT<", "STRUCT<")[len("STRUCT<") : -1]))
+        typed = {path: hints.get(path[-1], kind) for path, kind in found.items()}
+        typed = {path: kind for path, kind in typed.items() if kind != T.NullType()}  # only NULLs so far
+        rows = lines.select(F.from_json("value", _nested(typed), {"mode": "FAILFAST"}).alias("r"))
+        columns = [F.col(".".join(f"`{p}`" for p in ("r", *path))).alias(path[-1]) for path in typed]
+        rows.select(*columns).write.mode("overwrite").parquet(f"{target}/table/_batch={batch_id}")
+        stored = spark.read.parquet(f"{target}/table/_batch={batch_id}")
+        stored.agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{target}/progress/_batch={batch_id}")
+
+    drain_foreach_batch(file_stream(spark, source, T.StructType().add("value", T.StringType()), "text", max_files), load, checkpoint)
+
+
+def followed(spark: SparkSession, target: str, hints: dict[str, T.DataType]) -> DataFrame:
+    """The table that :func:`follow_json` keeps, with all columns gained so far; rows from before a column came read NULL in it, as do columns of ``hints`` that no file had yet."""
+    rows = spark.read.option("mergeSchema", "true").parquet(f"{target}/table").drop("_batch")
+    return rows.withColumns({c: F.lit(None).cast(kind) for c, kind in hints.items() if c not in rows.columns})
