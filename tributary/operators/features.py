@@ -12,9 +12,9 @@ greatest time at or before the left row's time. It is exact and skew-proof:
    union of both sides finds the latest right row within the left row's own bucket.
    A hot key is spread over as many tasks as it has buckets.
 2. Left rows whose bucket holds no earlier right row take the last right row of the
-   nearest earlier bucket. That comes from a per-(key, bucket) summary of the right
-   side (one row per bucket), carried forward by a window over buckets per key,
-   whose size is the number of buckets of a key, not its rows.
+   nearest earlier bucket. That comes from a per-(key, bucket) summary (one row per
+   bucket), carried forward by a window over buckets per key, whose size is the number
+   of buckets of a key, not its rows, and joined back once.
 """
 
 from __future__ import annotations
@@ -72,59 +72,36 @@ def asof_join(
     def bkt(c: str) -> Column:
         return F.floor(F.unix_micros(F.col(c)) / F.lit(bucket_us)).cast("bigint")
 
-    r = right.where(F.col(right_key).isNotNull() & F.col(right_time).isNotNull())
-    r_rows = r.select(
+    r_rows = right.where(F.col(right_key).isNotNull() & F.col(right_time).isNotNull()).select(
         F.col(right_key).alias("__k"),
         F.col(right_time).alias("__t"),
         F.lit(0).alias("__kind"),
         bkt(right_time).alias("__b"),
         payload.alias("__p"),
     )
-    ptype = r_rows.schema["__p"].dataType
-    has_key = F.col(left_key).isNotNull() & F.col(left_time).isNotNull()
-    l_rows = left.where(has_key).select(
+    l_rows = left.select(
         F.col(left_key).alias("__k"),
         F.col(left_time).alias("__t"),
         F.lit(1).alias("__kind"),
         bkt(left_time).alias("__b"),
-        F.lit(None).cast(ptype).alias("__p"),
         F.struct(*[F.col(c) for c in lcols]).alias("__l"),
     )
-    ltype = l_rows.schema["__l"].dataType
+    both = r_rows.unionByName(l_rows, allowMissingColumns=True)
     # Right rows sort before left rows at equal times: "at or before" includes equality.
-    w = (
-        Window.partitionBy("__k", "__b")
-        .orderBy("__t", "__kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    in_bucket = (
-        r_rows.withColumn("__l", F.lit(None).cast(ltype))
-        .unionByName(l_rows)
-        .withColumn("__hit", F.last("__p", ignorenulls=True).over(w))
-        .where(F.col("__kind") == 1)
-        .select("__k", "__b", "__l", "__hit")
-    )
-    hits = in_bucket.where(F.col("__hit").isNotNull()).select("__l", F.col("__hit").alias("__m"))
-    misses = in_bucket.where(F.col("__hit").isNull()).select("__k", "__b", "__l")
-
-    # Last right row per (key, bucket), carried forward to later buckets of the key.
-    last_per_bucket = r_rows.groupBy("__k", "__b").agg(F.max_by("__p", "__t").alias("__p"))
-    wanted = misses.select("__k", "__b").distinct()
-    carry = last_per_bucket.withColumn("__kind", F.lit(1)).unionByName(
-        wanted.withColumn("__p", F.lit(None).cast(ptype)).withColumn("__kind", F.lit(0))
-    )
-    wb = Window.partitionBy("__k").orderBy("__b", "__kind").rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy("__k", "__b").orderBy("__t", "__kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = both.withColumn("__hit", F.last("__p", ignorenulls=True).over(w)).where(F.col("__kind") == 1)
+
+    # The last right row before each bucket. Rows without a key or time find none, as NULL joins nothing.
+    last = F.max_by("__p", F.when(F.col("__kind") == 0, F.col("__t")))
+    wb = Window.partitionBy("__k").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        carry.withColumn("__prev", F.last("__p", ignorenulls=True).over(wb))
-        .where(F.col("__kind") == 0)
-        .select("__k", "__b", "__prev")
-    )
-    filled = misses.join(carried, ["__k", "__b"], "left").select("__l", F.col("__prev").alias("__m"))
-    keyless = left.where(~has_key | has_key.isNull()).select(
-        F.struct(*[F.col(c) for c in lcols]).alias("__l"), F.lit(None).cast(ptype).alias("__m")
+        both.where(F.col("__k").isNotNull() & F.col("__b").isNotNull())
+        .groupBy("__k", "__b")
+        .agg(last.alias("__last"))
+        .select("__k", "__b", F.last("__last", ignorenulls=True).over(wb).alias("__prev"))
     )
-    out = hits.unionByName(filled).unionByName(keyless)
-    return out.select(*[F.col(f"__l.{c}").alias(c) for c in lcols], *[F.col(f"__m.{c}").alias(c) for c in right_cols])
+    found = rows.select("__k", "__b", "__l", "__hit").join(carried, ["__k", "__b"], "left").select("__l", F.coalesce("__hit", "__prev").alias("__m"))
+    return found.select(*[F.col(f"__l.{c}").alias(c) for c in lcols], *[F.col(f"__m.{c}").alias(c) for c in right_cols])
 
 
 def _duration_micros(text: str) -> int:
