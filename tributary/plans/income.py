@@ -385,36 +385,49 @@ def _long_text(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.select(*keys, F.explode(F.array(*cols)).alias("r")).select(*keys, "r.*")
 
 
-def _moments(df: DataFrame, keys: list[str]) -> DataFrame:
+WEEKLY = ["window_start", "model_version"]
+
+
+def weekly_counts(clean: DataFrame) -> DataFrame:
+    """How often each feature has each value per week and model: ``v`` of numbers, ``s`` of texts, NULL in both for a missing value.
+
+    Stored once; all drift measures are computed from it and never read the log again.
+    """
+    rows = with_week(clean)
+    values = _long_numeric(rows, WEEKLY).unionByName(_long_text(rows, WEEKLY), allowMissingColumns=True)
+    counts = values.groupBy(*WEEKLY, "column_name", "v", "s").agg(F.count(F.lit(1)).alias("n"))
+    return materialize(clean.sparkSession, counts, "weekly_counts")
+
+
+def _moments(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Per group and feature: mean of non-NULL values (numbers only) and NULL share."""
-    n = _long_numeric(df, keys).groupBy(*keys, "column_name").agg(
-        F.avg("v").alias("mean"), (1 - F.count("v") / F.count(F.lit(1))).alias("null_rate")
+    n, v = F.col("n"), F.col("v")
+    missing = F.sum(F.when(v.isNull() & F.col("s").isNull(), n).otherwise(0))
+    return counts.groupBy(*keys, "column_name").agg(
+        (F.sum(v * n) / F.sum(F.when(v.isNotNull(), n))).alias("mean"), (missing / F.sum(n)).alias("null_rate")
     )
-    t = _long_text(df, keys).groupBy(*keys, "column_name").agg(
-        F.lit(None).cast("double").alias("mean"), (1 - F.count("s") / F.count(F.lit(1))).alias("null_rate")
-    )
-    return n.unionByName(t)
 
 
 def _drift(cur: DataFrame, ref: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Drift of ``cur`` windows against reference rows. ``ref`` carries ``__ref`` (an id
+    """Drift of ``cur`` windows against reference windows, both from :func:`weekly_counts`. ``ref`` carries ``__ref`` (an id
     of its reference group) and ``pairs`` maps each current (window_start,
     model_version) to the ``__ref`` it is compared with."""
-    keys = ["window_start", "model_version"]
-    gkeys = keys + ["column_name"]
-    cm = _moments(cur, keys)
+    gkeys = WEEKLY + ["column_name"]
+    cm = _moments(cur, WEEKLY)
     rm = _moments(ref, ["__ref"]).join(pairs, "__ref").drop("__ref")
     stats = cm.alias("c").join(rm.alias("r"), gkeys).select(
         *gkeys,
         (F.col("c.mean") - F.col("r.mean")).alias("mean_delta"),
         (F.col("c.null_rate") - F.col("r.null_rate")).alias("null_rate_delta"),
     )
-    cn = ordered.value_counts(_long_numeric(cur, keys), gkeys, "v")
-    rn = ordered.value_counts(_long_numeric(ref, ["__ref"]), ["__ref", "column_name"], "v").join(pairs, "__ref").drop("__ref")
-    ks = ordered.ks_statistic(cn, rn, gkeys, "v")
-    ct = ordered.value_counts(_long_text(cur, keys), gkeys, "s")
-    rt = ordered.value_counts(_long_text(ref, ["__ref"]), ["__ref", "column_name"], "s").join(pairs, "__ref").drop("__ref")
-    js = ordered.js_distance(ct, rt, gkeys, "s")
+
+    def both(value: str) -> tuple[DataFrame, DataFrame]:
+        known = F.col(value).isNotNull()
+        summed = ref.where(known).groupBy("__ref", "column_name", value).agg(F.sum("n").alias("n"))
+        return cur.where(known).select(*gkeys, value, "n"), summed.join(pairs, "__ref").drop("__ref")
+
+    ks = ordered.ks_statistic(*both("v"), gkeys, "v")
+    js = ordered.js_distance(*both("s"), gkeys, "s")
     out = stats.join(ks, gkeys, "left").join(js, gkeys, "left")
     return out.select(
         "window_start",
@@ -430,24 +443,25 @@ def _drift(cur: DataFrame, ref: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def drift_against_baseline(clean: DataFrame) -> DataFrame:
     """Each week and model against the first week's rows (all models together)."""
-    cur = with_week(clean)
+    cur = weekly_counts(clean)
     base = cur.where(F.col("window_start") == F.lit(WEEK0)).withColumn("__ref", F.lit(0))
-    pairs = cur.select("window_start", "model_version").distinct().withColumn("__ref", F.lit(0))
+    pairs = cur.select(*WEEKLY).distinct().withColumn("__ref", F.lit(0))
     return _drift(cur, base, pairs)
 
 
 def drift_consecutive(clean: DataFrame) -> DataFrame:
     """Each week and model against the latest earlier non-empty week of the same model."""
-    cur = with_week(clean)
-    present = cur.select("window_start", "model_version").distinct()
+    cur = weekly_counts(clean)
     prev = F.lag("window_start").over(Window.partitionBy("model_version").orderBy("window_start"))
     pairs = (
-        present.withColumn("__prev", prev)
+        cur.select(*WEEKLY)
+        .distinct()
+        .withColumn("__prev", prev)
         .where(F.col("__prev").isNotNull())
-        .select("window_start", "model_version", F.struct(F.col("__prev"), F.col("model_version")).alias("__ref"))
+        .select(*WEEKLY, F.struct(F.col("__prev"), F.col("model_version")).alias("__ref"))
     )
     ref = cur.withColumn("__ref", F.struct(F.col("window_start").alias("__prev"), F.col("model_version")))
-    compared = cur.join(pairs.select("window_start", "model_version"), ["window_start", "model_version"], "left_semi")
+    compared = cur.join(pairs.select(*WEEKLY), WEEKLY, "left_semi")
     return _drift(compared, ref, pairs)
 
 
