@@ -6,6 +6,7 @@ import pytest
 
 from tributary.operators.append_only import append_new, merge_append_only
 from tributary.operators.features import keyed_lookup
+from tributary.operators.layout import zorder_by
 from tributary.operators.merge import When
 from tributary.operators.widen import widen, widening_report
 
@@ -42,3 +43,8 @@ def test_lookup_by_two_keys_matches_no_null(spark):
     left = spark.createDataFrame([(1, 2, "x"), (2, 1, "y"), (1, None, "z")], "a int, b int, name string")
     features = spark.createDataFrame([(1, 2, 9.0), (1, None, 8.0)], "a int, b int, f double")
     assert {(r["name"], r["f"]) for r in keyed_lookup(left, features, ["a", "b"], ["f"]).collect()} == {("x", 9.0), ("y", None), ("z", None)}
+
+
+def test_zorder_keeps_rows_of_an_all_null_column(spark):
+    rows = spark.createDataFrame([(i, None) for i in range(20)], "a int, b int")
+    assert sorted(r["a"] for r in zorder_by(rows, ["a", "b"], 2).collect()) == list(range(20))

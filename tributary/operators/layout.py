@@ -56,7 +56,7 @@ def cluster_by(df: DataFrame, keys: Sequence[str], files: int) -> DataFrame:
 def _rank_bits(df: DataFrame, col: str, bits: int) -> tuple[Column, str]:
     """Quantile rank of ``col`` in ``[0, 2**bits)``; NULL ranks 0 (sorts first)."""
     probs = [i / (2**bits - 1) for i in range(1, 2**bits - 1)]
-    edges = sorted(set(df.approxQuantile(col, probs, 0.001)))  # at most 2**bits values
+    edges = sorted(set(df.approxQuantile(col, probs, 0.001))) or [0.0]  # at most 2**bits values; none if all are NULL
     splits = [-math.inf] + [float(e) for e in edges] + [math.inf]
     out = f"__r_{col}"
     return F.when(F.col(col).isNull(), F.lit(0)).otherwise(F.col(out).cast("int") + 1), out, splits
