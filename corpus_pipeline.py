@@ -23,8 +23,9 @@ from tributary.sources.tables import table
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents written in one of the corpus's languages; text without letters or of no such language goes."""
-    found = identify(spark, docs, fit(docs), F.col("text"), F.col("lang"), F.col("source"))
-    return found.filter("language IS NOT NULL").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"))  # keeps a column that is named as a result
+    found = identify(spark, rows, fit(docs), F.col("row.text"), F.col("row.lang"), F.col("row.source"))
+    return found.filter("language IS NOT NULL").select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

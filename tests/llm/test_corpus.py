@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tributary.llm import decontamination, mixture
+from tributary.llm import buckets, decontamination, mixture
 from tributary.llm.chat import escape, formatted, parse, render, unescape
 from tributary.llm.language import fit, host_of, identify
 from tributary.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -56,7 +56,9 @@ def texts():
     return [*found, found[0], found[0].upper().replace("É", "é"), None, "", " \n\t", "one", "One", "one two", "x" * 300_000]
 
 
-def test_near_duplicates_link_what_brute_force_links(spark, texts):
+@pytest.mark.parametrize("block", [buckets.BLOCK_ROWS, 3])
+def test_near_duplicates_link_what_brute_force_links(spark, texts, monkeypatch, block):
+    monkeypatch.setattr(buckets, "BLOCK_ROWS", block)
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for words in (2, 5):
         sets = []
@@ -208,7 +210,9 @@ def distance(a, b):
     return row[-1]
 
 
-def test_lines_within_two_edits_share_a_class(spark):
+@pytest.mark.parametrize("block", [buckets.BLOCK_ROWS, 3])
+def test_lines_within_two_edits_share_a_class(spark, monkeypatch, block):
+    monkeypatch.setattr(buckets, "BLOCK_ROWS", block)
     rng = random.Random(1)
     for _ in range(5000):
         a, b = (bytes(rng.choice(b"ab") for _ in range(rng.randint(0, 9))) for _ in "ab")
@@ -252,3 +256,19 @@ def test_tokens_equal_the_library_and_read_back(spark, tmp_path):
     for r in read_tokens(spark, f"{tmp_path}/ids", summary=True).orderBy("start").collect():
         assert r["start"] == start and (r["ids_crc32"]) in {zlib.crc32(np.asarray(x, "<u4").tobytes()) for i, x in want if i == r["doc_id"]}
         start += r["n_tokens"]
+
+
+def test_rows_of_a_bucket_meet_whatever_its_size(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "BLOCK_ROWS", 4)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    sizes = {1: 1, 2: 2, 3: 4, 4: 5, 5: 23}
+    rows = [(b, m) for b, n in sizes.items() for m in range(n) for _ in range(1 + m % 3)]
+    shared = buckets.sharing(spark.createDataFrame(rows, "bucket long, member long"), ["member"], repeats="member")
+    assert sorted(shared.select("bucket", "place").collect()) == [(b, m) for b, n in sizes.items() if n > 1 for m in range(n)]
+    met = defaultdict(set)
+    for r in buckets.meeting(shared, ["member"]).collect():
+        met[r["bucket"]].add(r["member"])
+    assert max(map(len, met.values())) <= 8
+    pairs = {(a, b) for held in met.values() for a in held for b in held if a < b}
+    assert pairs == {(a, b) for b in range(23) for a in range(b)}
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tributary.llm.buckets import meeting, sharing
 from tributary.llm.graph import components
 from tributary.llm.words import SPACED, mixed, shingles, split_words, text_slices, whole_groups
 from tributary.session import materialize
@@ -78,13 +79,6 @@ def signatures(documents: DataFrame, id_column: str, text_column: str, words: in
     return texts.mapInArrow(sign, "id long, n_shingles long, name_1 long, name_2 long, bands array<long>, packed array<long>")
 
 
-def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by bucket, those whose bucket has another."""
-    for table in whole_groups(batches, "bucket"):
-        same = np.diff(table.column("bucket").to_numpy()) == 0
-        yield from table.filter(pa.array(np.append(same, False) | np.insert(same, 0, False))).to_batches()
-
-
 def _propose(least: float):
     """Candidate pairs within buckets, from their packed signatures: of each group of alike members one spanning tree, not all its pairs."""
 
@@ -211,9 +205,8 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, id_column: str =
     sets = usable.groupBy(*name).agg(F.min("id").alias("label"))
     # A band key is a function of the set, so any copy's will do: the one that stands for the set.
     standing = usable.join(sets.select(*name, F.col("label").alias("id")), [*name, "id"], "left_semi").select("id", "n_shingles", "packed", F.explode("bands").alias("bucket"))
-    shared = standing.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_shared, standing.schema)
-    members = materialize(spark, shared, "buckets")
-    proposed = members.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(_propose(percent / 100), "a long, b long").distinct()
+    members = materialize(spark, sharing(standing, ["id"]), "buckets")
+    proposed = meeting(members, ["id"]).mapInArrow(_propose(percent / 100), "a long, b long").distinct()
     tested = materialize(spark, _confirmed(proposed, texts, words, percent), "links")
     near = materialize(spark, components(spark, tested.filter("linked")), "components").withColumnRenamed("node", "id")
     families = materialize(spark, components(spark, tested), "components").select(F.col("node").alias("id"), F.col("component").alias("family"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tributary.llm.buckets import meeting, sharing
 from tributary.llm.graph import components
 from tributary.llm.words import PIECE, _powers, _VALUES, mixed, split_words, text_slices, whole_groups
 from tributary.session import materialize
@@ -118,8 +119,7 @@ def _meet(edits: int):
     def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket"):
             bucket, line, sketch, size, posted = (table.column(c).to_numpy() for c in ("bucket", "line", "sketch", "size", "posted"))
-            new = np.append(True, (bucket[1:] != bucket[:-1]) | (line[1:] != line[:-1]))  # a line can come from many documents
-            bucket, line, sketch, size, posted = bucket[new], line[new], sketch[new].view(np.uint64), size[new], posted[new]
+            sketch = sketch.view(np.uint64)
             starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
             ends = np.append(starts[1:], len(bucket))
             a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -200,7 +200,8 @@ def line_classes(spark: SparkSession, documents: DataFrame, id_column: str = "do
 
     occurrences = materialize(spark, texts.mapInArrow(places, "id long, line_no long, line long"), "lines")
     posted = texts.select("text").mapInArrow(_postings(edits, shortest), "bucket long, line long, sketch long, size int, posted boolean")
-    met = posted.repartition("bucket").sortWithinPartitions("bucket", "line", F.desc("posted")).mapInArrow(_meet(edits), "a long, b long")
+    shared = materialize(spark, sharing(posted, ["line", F.desc("posted")], repeats="line"), "postings")  # a line can come from many documents
+    met = meeting(shared, ["line"]).mapInArrow(_meet(edits), "a long, b long")
     families = materialize(spark, components(spark, met.distinct()), "families").withColumnRenamed("node", "line")
     # The text of each line in a family, from the first document that has it.
     first = occurrences.join(families, "line", "left_semi").groupBy("line").agg(F.min(F.struct("id", "line_no")).alias("at"))
