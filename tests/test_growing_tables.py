@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tributary.operators.append_only import append_new, merge_append_only
 from tributary.operators.features import keyed_lookup
 from tributary.operators.layout import zorder_by
@@ -48,3 +50,16 @@ def test_lookup_by_two_keys_matches_no_null(spark):
 def test_zorder_keeps_rows_of_an_all_null_column(spark):
     rows = spark.createDataFrame([(i, None) for i in range(20)], "a int, b int")
     assert sorted(r["a"] for r in zorder_by(rows, ["a", "b"], 2).collect()) == list(range(20))
+
+
+def test_zordered_files_are_narrow_on_both_columns(spark):
+    rows = spark.range(20_000).selectExpr("xxhash64(id) % 500 + 500 AS a", "xxhash64(id, 1) % 500 + 500 AS b")
+    files = zorder_by(rows, ["a", "b"], 16).groupBy(F.spark_partition_id()).agg(*[(F.max(c) - F.min(c)).alias(c) for c in ("a", "b")])
+    spans = files.agg(F.count("*").alias("files"), F.avg("a").alias("a"), F.avg("b").alias("b")).first()
+    assert spans["files"] == 16 and spans["a"] < 500 and spans["b"] < 500  # of 1000
+
+
+def test_one_crowded_cell_is_parted_over_files(spark):
+    rows = spark.range(10_000).selectExpr("if(id % 10 = 0, id, 5) AS a", "id AS b")
+    sizes = [r["count"] for r in zorder_by(rows, ["a", "b"], 8).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 4000

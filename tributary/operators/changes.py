@@ -56,6 +56,8 @@ def states_at(log: DataFrame, keys: Sequence[str], versions: dict[str, int | Non
     of ``None`` means the last version.
     """
     rows = log.where(F.col(CT) != "update_preimage")
+    if None not in versions.values():
+        rows = rows.where(F.col(CV) <= max(versions.values()))  # later versions are not read
     st = _state_struct(log, keys)
     aggs = []
     for name, v in versions.items():

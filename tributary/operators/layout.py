@@ -56,14 +56,18 @@ def cluster_by(df: DataFrame, keys: Sequence[str], files: int) -> DataFrame:
 def _rank_bits(df: DataFrame, col: str, bits: int) -> tuple[Column, str]:
     """Quantile rank of ``col`` in ``[0, 2**bits)``; NULL ranks 0 (sorts first)."""
     probs = [i / (2**bits - 1) for i in range(1, 2**bits - 1)]
-    edges = sorted(set(df.approxQuantile(col, probs, 0.001))) or [0.0]  # at most 2**bits values; none if all are NULL
+    edges = sorted(set(df.approxQuantile(col, probs, 2.0 ** -(bits + 3)))) or [0.0]  # at most 2**bits values; none if all are NULL
     splits = [-math.inf] + [float(e) for e in edges] + [math.inf]
     out = f"__r_{col}"
     return F.when(F.col(col).isNull(), F.lit(0)).otherwise(F.col(out).cast("int") + 1), out, splits
 
 
-def zorder_by(df: DataFrame, cols: Sequence[str], files: int, bits: int = 8) -> DataFrame:
-    """Rows range-partitioned on the Z-value (bit interleaving) of the columns' quantile ranks."""
+def zorder_by(df: DataFrame, cols: Sequence[str], files: int) -> DataFrame:
+    """Rows range-partitioned on the Z-value (bit interleaving) of the columns' quantile ranks.
+
+    The grid grows with the number of files, so that a file holds many of its cells; a cell with too many rows for one file is parted by the columns' values.
+    """
+    bits = min(62 // len(cols), max(8, math.ceil(math.log2(files) / len(cols)) + 4))
     staged = df
     ranks = []
     for c in cols:
@@ -78,7 +82,7 @@ def zorder_by(df: DataFrame, cols: Sequence[str], files: int, bits: int = 8) ->
             bit = F.shiftright(r, i).bitwiseAND(1).cast("bigint")
             z = z.bitwiseOR(F.shiftleft(bit, i * n + (n - 1 - j)))
     staged = staged.withColumn("__z", z)
-    out = staged.repartitionByRange(files, "__z").sortWithinPartitions("__z")
+    out = staged.repartitionByRange(files, "__z", *cols).sortWithinPartitions("__z")
     return out.select(*df.columns)
 
 

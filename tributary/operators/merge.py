@@ -4,11 +4,9 @@ A merge returns the whole target afterwards as a new DataFrame; the caller write
 to a new location (a new table version). Sides are told apart by presence flags,
 never by NULL keys, so NULL key values and NULL columns behave like SQL MERGE.
 
-Physical strategy. When the prepared source is small (its row count is checked
-against ``broadcast_rows``) the target is never shuffled: matched rows come from a
-target-streaming left join against the broadcast source, and source-only rows from
-the source anti-joined with the (source-bounded) set of matched keys. Otherwise both
-sides are hash-partitioned on the key for one full outer sort-merge join.
+Physical strategy. One join on the key serves all clauses. Spark chooses it by the
+sides' sizes: where no clause inserts, a small source is broadcast and the target is
+not shuffled; otherwise both sides are partitioned on the key.
 """
 
 from __future__ import annotations
