@@ -20,7 +20,9 @@ from tributary.llm.graph import components
 from tributary.llm.words import PIECE, _powers, _VALUES, mixed, split_words, text_slices, whole_groups
 from tributary.session import materialize
 
-_INSIDE = np.arange(256) != 10
+_byte = np.arange(256)
+_INSIDE = _byte != 10
+_FOLDED = np.where((_byte >= 65) & (_byte <= 90), _byte + 32, _byte).astype(np.uint8)
 BLOCK_BYTES = 1 << 20  # of a family's lines that a task compares with as many others
 
 
@@ -95,7 +97,7 @@ def _postings(edits: int, shortest: int):
                 own = np.flatnonzero(piece == p)
                 ends = np.cumsum(size[own])
                 first = ends - size[own]
-                data = lines.data[np.repeat(begin[own] - first, size[own]) + np.arange(ends[-1])]
+                data = _FOLDED[lines.data[np.repeat(begin[own] - first, size[own]) + np.arange(ends[-1])]]
                 power, inverse = _powers(1 << int(ends[-1]).bit_length())
                 sums = np.zeros(len(data) + 1, np.uint64)
                 np.cumsum(_VALUES[data] * power[: len(data)], out=sums[1:])
