@@ -2,7 +2,7 @@
 
 Near vectors see the same landmarks in nearly the same order. A vector is represented by the order of its nearest pivots and posted, with
 its place in that order, in the inverted file of each. A search adds up, over the query's own pivots, how far places differ (Spearman's footrule),
-takes the vectors with the smallest sums and ranks them by true distance.
+takes the vectors with the smallest sums and ranks them by true distance. Equal vectors are posted once, so copies of one never crowd out others.
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ from tributary.session import materialize
 
 PIVOTS = 256
 POSTED = 128  # nearest pivots that a vector is posted to
-RERANKED = 0.08  # share of a segment's vectors whose true distance is taken
+RERANKED = 0.08  # share of a segment's different vectors whose true distance is taken, more if sums tie
 SEGMENT = 8192  # vectors whose inverted files are stored together
 QUERIES = 4096  # queries that a task holds at once
 
-_INDEX = "ids binary, vectors binary, first binary, members binary, places binary"
+_INDEX = "ids binary, copies binary, vectors binary, first binary, members binary, places binary"
 
 
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -42,7 +42,8 @@ def _places(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 def build_index(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Index ``rows`` (``id``, ``vector``), all of them. The pivots are 256 of them, chosen by a hash of their id.
 
-    Each row of the index is a segment of up to 8192 vectors with its inverted files. Vectors of another length than the first pivot are left out.
+    Each row of the index is a segment of up to 8192 vectors with its inverted files: the different vectors, their ids in order, and where each
+    one's ids begin. Vectors of another length than the first pivot are left out.
     """
     chosen = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
     width = len(chosen[0]["vector"]) if chosen else 0
@@ -50,12 +51,16 @@ def build_index(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, np.nda
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def segment(ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+            rows = (vectors + 0.0).view(np.dtype((np.void, vectors.itemsize * width))).ravel()  # -0.0 becomes 0.0
+            _, at, same = np.unique(rows, return_index=True, return_inverse=True)
+            by_vector = np.lexsort((ids, same))
+            ids, copies, vectors = ids[by_vector], np.searchsorted(same[by_vector], np.arange(len(at) + 1)), vectors[at]
             order = _places(vectors, pivots)
             by_pivot = np.argsort(order.ravel(), kind="stable")
             first = np.searchsorted(order.ravel()[by_pivot], np.arange(len(pivots) + 1))
             members, places = by_pivot // order.shape[1], by_pivot % order.shape[1]
-            held = [ids, vectors, first, members.astype(np.int32), places.astype(np.int16)]
-            return pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in held], names=["ids", "vectors", "first", "members", "places"])
+            held = [ids, copies, vectors, first, members.astype(np.int32), places.astype(np.int16)]
+            return pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in held], names=["ids", "copies", "vectors", "first", "members", "places"])
 
         ids, vectors = np.zeros(0, np.int64), np.zeros((0, width))
         for batch in batches:
@@ -91,20 +96,26 @@ def search(spark: SparkSession, index: DataFrame, pivots: np.ndarray, queries: D
         def look(batches: Iterable[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in batch.to_pylist():
-                    ids, first, members, places = (np.frombuffer(row[c], t) for c, t in (("ids", np.int64), ("first", np.int64), ("members", np.int32), ("places", np.int16)))
-                    vectors = np.frombuffer(row["vectors"]).reshape(len(ids), -1)
-                    take = min(len(ids), max(20 * count, int(RERANKED * len(ids))))
+                    ids, copies, first, members, places = (np.frombuffer(row[c], t) for c, t in (("ids", np.int64), ("copies", np.int64), ("first", np.int64), ("members", np.int32), ("places", np.int16)))
+                    n = len(copies) - 1
+                    vectors = np.frombuffer(row["vectors"]).reshape(n, -1)
+                    take = min(n, max(20 * count, int(RERANKED * n)))
                     near = []
                     for query_id, vector, order in zip(*block.value, strict=True):
-                        footrule = np.zeros(len(ids), np.int32)
+                        footrule = np.zeros(n, np.int32)
                         for place, pivot in enumerate(order):
                             held = slice(first[pivot], first[pivot + 1])
                             footrule[members[held]] += np.abs(places[held] - np.int16(place)) - np.int16(POSTED)
-                        best = np.argpartition(footrule, take - 1)[:take]
-                        best = best[ids[best] != query_id]
+                        best = np.flatnonzero(footrule <= np.partition(footrule, take - 1)[take - 1])
                         distance = np.sqrt(((vectors[best] - vector) ** 2).sum(axis=1))
-                        top = np.lexsort((ids[best], distance))[:count]
-                        near.append((np.full(len(top), query_id), ids[best][top], distance[top]))
+                        # Of each vector its smallest ids, one more than asked for, as the query's own may be among them.
+                        held = np.minimum(copies[best + 1] - copies[best], count + 1)
+                        found_ids = ids[np.repeat(copies[best] - np.cumsum(held) + held, held) + np.arange(held.sum())]
+                        distance = np.repeat(distance, held)
+                        other = found_ids != query_id
+                        found_ids, distance = found_ids[other], distance[other]
+                        top = np.lexsort((found_ids, distance))[:count]
+                        near.append((np.full(len(top), query_id), found_ids[top], distance[top]))
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*near, strict=True)], names=["query_id", "id", "distance"])
 
         found = found.unionAll(materialize(spark, index.mapInArrow(look, fields), "neighbours"))
