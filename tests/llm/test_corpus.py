@@ -244,13 +244,13 @@ def test_lines_within_two_edits_share_a_class(spark, monkeypatch, block):
                 at = rng.randrange(len(line))
                 line[at : at + rng.randint(0, 1)] = rng.choice(["x", "y", ""])
             lines.append(rng.choice([str.lower, str.upper, str.title])("".join(line)))
-    lines = [x for x in lines if len(x) >= 24]
-    documents = [(i, "\n".join([*lines[4 * i : 4 * i + 4], "", "short"])) for i in range(-(-len(lines) // 4))] + [(900, None), (901, "")]
+    lines = [y for k, x in enumerate(lines) for y in ([x] if k % 4 else [x, rng.choice(["short", "Short", "shore", "}"])])]
+    documents = [(i, "\n".join(["", *lines[4 * i : 4 * i + 4], ""])) for i in range(-(-len(lines) // 4))] + [(900, None), (901, "")]
     classes = defaultdict(set)
     for r in line_classes(spark, spark.createDataFrame(documents, "doc_id long, text string")).collect():
         classes[r["class"]].add(4 * r["id"] + r["line_no"])
-    want = defaultdict(set)
-    for i, top in enumerate(joined(len(lines), [(i, j) for i in range(len(lines)) for j in range(i) if distance(lines[i].lower(), lines[j].lower()) <= 2])):
+    want, folded = defaultdict(set), [x.lower() for x in lines]
+    for i, top in enumerate(joined(len(lines), [(i, j) for i, a in enumerate(folded) for j, b in enumerate(folded[:i]) if a == b or min(len(a), len(b)) >= 24 and distance(a, b) <= 2])):
         want[top].add(i)
     assert sorted(map(sorted, classes.values())) == sorted(map(sorted, want.values()))
 

@@ -175,10 +175,10 @@ def _linked(edits: int):
 
 
 def line_classes(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", edits: int = 2, shortest: int = 24) -> DataFrame:
-    """Every line of ``shortest`` bytes or more: ``id``, ``line_no`` (from 0, blank lines not counted), ``line`` (names its text) and ``class`` (names all lines it is linked with).
+    """Every line: ``id``, ``line_no`` (from 0, empty lines not counted), ``line`` (names its text) and ``class`` (names all lines it is linked with).
 
-    Lines are linked when ``edits`` edits part them, A-Z and a-z being equal, and classes join what links reach. Shorter lines, such as a lone brace or
-    a greeting, repeat by nature and are left alone. NULL and empty texts have no lines; an empty table gives an empty table.
+    Equal lines are linked, A-Z and a-z being equal, and so are lines of ``shortest`` bytes or more that ``edits`` edits part; classes join what links reach.
+    In shorter lines a few edits make another word, so these are linked only when equal. NULL and empty texts have no lines; an empty table gives an empty table.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
@@ -186,8 +186,8 @@ def line_classes(spark: SparkSession, documents: DataFrame, id_column: str = "do
         for batch in text_slices(batches, "text"):
             lines = split_words(batch.column("text"), _INSIDE)
             of = np.repeat(np.arange(batch.num_rows), lines.counts())
-            long = np.flatnonzero(lines.ends - lines.starts >= shortest)
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(of[long])), pa.array((long - lines.first[of[long]]).astype(np.int64)), pa.array(lines.hashes[long].view(np.int64))], names=["id", "line_no", "line"])
+            line_no = np.arange(len(of)) - lines.first[of]
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(of)), pa.array(line_no), pa.array(lines.hashes.view(np.int64))], names=["id", "line_no", "line"])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
