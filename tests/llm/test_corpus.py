@@ -255,6 +255,14 @@ def test_lines_within_two_edits_share_a_class(spark, monkeypatch, block):
     assert sorted(map(sorted, classes.values())) == sorted(map(sorted, want.values()))
 
 
+def test_lines_of_documents_without_id(spark):
+    line = "a line that stands in several documents"
+    rows = [(None, f"own\n{line}"), (None, f"{line}\n{line}s"), (3, f"{line}!"), (2, f"\n{line}"), (4, None), (None, "\n"), (None, f"x\n{line[::-1]}"), (None, f"y\n{line[::-1]}.")]
+    found = repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = sorted((r["id"] or 0, r["n_lines"], r["repeated"]) for r in found)
+    assert got == [(0, 0, []), (0, 2, []), (0, 2, [0, 1]), (0, 2, [1]), (0, 2, [1]), (2, 1, []), (3, 1, [0]), (4, 0, [])]
+
+
 def test_tokens_equal_the_library_and_read_back(spark, tmp_path):
     import regex
     from tokenizers import Tokenizer

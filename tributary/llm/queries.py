@@ -105,6 +105,5 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how many of its lines an earlier document or line already has, within two edits, and which."""
-    documents = table(spark, root, "documents")
-    found = repeated_lines(spark, documents, edits=2).withColumnRenamed("id", "doc_id")
-    return documents.select("doc_id").join(found, "doc_id", "left").select("doc_id", F.coalesce("n_lines", F.lit(0).cast("long")).alias("n_lines"), F.coalesce(F.size("repeated"), F.lit(0)).alias("n_repeated"), "repeated")
+    found = repeated_lines(spark, table(spark, root, "documents"), edits=2)
+    return found.select(F.col("id").alias("doc_id"), "n_lines", F.size("repeated").alias("n_repeated"), "repeated")

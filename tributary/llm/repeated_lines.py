@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -174,8 +174,14 @@ def _linked(edits: int):
     return link
 
 
+def _place() -> Column:
+    """Sorts lines by document and number; documents without an id come last."""
+    return F.struct(F.col("id").isNull().alias("unnamed"), "id", "row", "line_no")
+
+
 def line_classes(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", edits: int = 2, shortest: int = 24) -> DataFrame:
-    """Every line: ``id``, ``line_no`` (from 0, empty lines not counted), ``line`` (names its text) and ``class`` (names all lines it is linked with).
+    """Every line: ``id``, ``row`` (numbers the rows of ``documents``, as ids can be NULL or shared), ``line_no`` (from 0, empty lines not counted), ``line`` (names its text)
+    and ``class`` (names all lines it is linked with).
 
     Equal lines are linked, A-Z and a-z being equal, and so are lines of ``shortest`` bytes or more that ``edits`` edits part; classes join what links reach.
     In shorter lines a few edits make another word, so these are linked only when equal. NULL and empty texts have no lines; an empty table gives an empty table.
@@ -187,7 +193,7 @@ def line_classes(spark: SparkSession, documents: DataFrame, id_column: str = "do
             lines = split_words(batch.column("text"), _INSIDE)
             of = np.repeat(np.arange(batch.num_rows), lines.counts())
             line_no = np.arange(len(of)) - lines.first[of]
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(of)), pa.array(line_no), pa.array(lines.hashes.view(np.int64))], names=["id", "line_no", "line"])
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(of)), batch.column("row").take(pa.array(of)), pa.array(line_no), pa.array(lines.hashes.view(np.int64))], names=["id", "row", "line_no", "line"])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -200,15 +206,15 @@ def line_classes(spark: SparkSession, documents: DataFrame, id_column: str = "do
                         found.append(lines.data[lines.starts[k] : lines.ends[k]].tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(np.array(names, np.uint64).view(np.int64)), pa.array(found, pa.binary())], names=["line", "text"])
 
-    occurrences = materialize(spark, texts.mapInArrow(places, "id long, line_no long, line long"), "lines")
+    occurrences = materialize(spark, texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(places, "id long, row long, line_no long, line long"), "lines")
     posted = texts.select("text").mapInArrow(_postings(edits, shortest), "bucket long, line long, sketch long, size int, posted boolean")
     shared = materialize(spark, sharing(posted, ["line", F.desc("posted")], repeats="line"), "postings")  # a line can come from many documents
     met = meeting(shared, ["line"]).mapInArrow(_meet(edits), "a long, b long")
     families = materialize(spark, components(spark, met.distinct()), "families").withColumnRenamed("node", "line")
-    # The text of each line in a family, from the first document that has it.
-    first = occurrences.join(families, "line", "left_semi").groupBy("line").agg(F.min(F.struct("id", "line_no")).alias("at"))
-    wanted = first.groupBy("at.id").agg(F.collect_set("at.line_no").alias("wanted"))
-    cuts = texts.join(wanted, "id").select("text", "wanted").mapInArrow(cut, "line long, text binary").dropDuplicates(["line"])
+    # The text of each line in a family, from the first document that has it; where none has an id, from all without one.
+    first = occurrences.join(families, "line", "left_semi").groupBy("line").agg(F.min(_place()).alias("at"))
+    wanted = first.groupBy(F.col("at.id").alias("of")).agg(F.collect_set("at.line_no").alias("wanted"))
+    cuts = texts.join(wanted, F.col("id").eqNullSafe(F.col("of"))).select("text", "wanted").mapInArrow(cut, "line long, text binary").dropDuplicates(["line"])
     before = F.sum(F.octet_length("text")).over(Window.partitionBy("family").orderBy("line")) - F.octet_length("text")
     members = materialize(spark, cuts.join(families.withColumnRenamed("component", "family"), "line").select("family", "line", "text", F.floor(before / BLOCK_BYTES).alias("block")), "members")
     blocks = members.groupBy("family").agg(F.max("block").alias("last"))
@@ -216,12 +222,18 @@ def line_classes(spark: SparkSession, documents: DataFrame, id_column: str = "do
     dealt = dealt.select(F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other")).alias("pair"), "line", "block", "text")
     links = dealt.repartition("pair").sortWithinPartitions("pair").mapInArrow(_linked(edits), "a long, b long")
     classes = materialize(spark, components(spark, links), "classes").select(F.col("node").alias("line"), F.col("component").alias("class"))
-    return occurrences.join(classes, "line", "left").select("id", "line_no", "line", F.coalesce("class", "line").alias("class"))
+    return occurrences.join(classes, "line", "left").select("id", "row", "line_no", "line", F.coalesce("class", "line").alias("class"))
 
 
-def repeated_lines(spark: SparkSession, documents: DataFrame, **settings) -> DataFrame:
-    """The lines to drop so that one of each class stays, in the document with the smallest id: ``id`` and an array ``repeated`` of line numbers, empty for a document that keeps all."""
-    lines = materialize(spark, line_classes(spark, documents, **settings), "lines")
-    kept = lines.groupBy("class").agg(F.min(F.struct("id", "line_no")).alias("kept"))
-    marked = lines.join(kept, "class").withColumn("line_no", F.when(F.struct("id", "line_no") != F.col("kept"), F.col("line_no")))
-    return marked.groupBy("id").agg(F.count("*").alias("n_lines"), F.array_sort(F.collect_list("line_no")).alias("repeated"))
+def repeated_lines(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **settings) -> DataFrame:
+    """The lines to drop so that one of each class stays, in the document with the smallest id.
+
+    One row per row of ``documents``: ``id``, ``n_lines`` and an array ``repeated`` of line numbers, empty for a document that keeps all. Rows without an id are documents
+    of their own, which keep a line only if no document with an id has it.
+    """
+    lines = materialize(spark, line_classes(spark, documents, id_column, text_column, **settings).drop("line"), "lines")
+    kept = lines.groupBy("class").agg(F.min(_place()).alias("kept"))
+    marked = lines.join(kept, "class").withColumn("line_no", F.when(_place() != F.col("kept"), F.col("line_no")))
+    found = marked.groupBy("id", "row").agg(F.count("*").alias("n_lines"), F.array_sort(F.collect_list("line_no")).alias("repeated")).drop("row")
+    without = documents.filter(F.coalesce(F.ltrim(F.col(text_column), F.lit("\n")), F.lit("")) == "")
+    return found.unionAll(without.select(F.col(id_column).cast("long"), F.lit(0).cast("long"), F.array().cast("array<long>")))
