@@ -70,6 +70,12 @@ def test_near_duplicates_link_what_brute_force_links(spark, texts, monkeypatch,
         assert got == {i: (len(sets[i]), top) for i, top in enumerate(joined(len(sets), links))}
 
 
+def test_pairs_at_the_limit_are_linked_when_estimated_low(spark):
+    words = [f"w{k}" for k in range(61200, 61210)]  # the signatures of these two sets are less alike than the sets: 0.625
+    documents = spark.createDataFrame([(1, " ".join(words[:9])), (2, " ".join(words[1:]))], "doc_id long, text string")
+    assert {r["component_id"] for r in near_duplicates(spark, documents, words=1).collect()} == {1}
+
+
 def test_filters_keep_other_columns_and_take_empty_tables(spark):
     rows = [(1, "a b c d e f", "x"), (2, "a b c d e f", None), (None, "a b c d e f", "y"), (3, None, "z")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, `n_shingles` string")

@@ -4,7 +4,7 @@ A document is the set of its distinct word shingles. 128 minima of the set's has
 bands of four whole minima propose candidates, and the two lowest bits of every minimum, packed
 into 32 bytes, estimate their similarity by counting equal positions, corrected for the quarter
 of positions that agree by chance. What passes is confirmed on the full sets. At a similarity of 0.8 a pair
-shares no band with probability 5e-8.
+shares no band with probability 5e-8, and is estimated too low with 4e-8.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ _PAIRS_OF_BITS = np.uint64(0x5555555555555555)
 #: Shingles of a family's members that a task compares with as many others.
 BLOCK_SHINGLES = 1 << 20
 
-#: Estimates lie within this distance of the true similarity, four standard errors.
-MARGIN = 0.17
+#: Estimates lie within this distance of the true similarity, six standard errors: at 0.8, one in 2e7 falls below it.
+MARGIN = 0.25
 
 
 def minima(values: np.ndarray) -> np.ndarray:
