@@ -19,7 +19,7 @@ from tributary.llm.near_duplicates import near_duplicates, without_near_duplicat
 from tributary.llm.nearest import build_index, search, usable
 from tributary.llm.repeated_lines import line_classes, repeated_lines, within
 from tributary.llm.sharding import numbered, shard_of
-from tributary.llm.token_blocks import _RARE, _SPLIT, pack, read_tokens, unpack, write_tokens
+from tributary.llm.token_blocks import _RARE, pack, piece_starts, read_tokens, unpack, write_tokens
 from tributary.llm.url_filter import judged
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -276,8 +276,9 @@ def test_tokens_equal_the_library_and_read_back(spark, tmp_path):
     ids = np.random.default_rng(0).integers(0, 1 << 32, 200_001).astype("<u4")
     assert (unpack(pack(ids)) == ids).all() and len(unpack(pack(ids[:0]))) == 0
     split = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-    for text in (a + chr(c) + b for c in range(0x2100) if not _RARE.search(chr(c)) for a, b in (("", "a"), ("1", " "), (" ", "_"), ("\n", ""))):
-        assert split.findall(text) == _SPLIT.findall(text), repr(text)
+    for text in (a + chr(c) + b for c in range(0x2100) if not _RARE.search(chr(c)) for a, b in (("", "a"), ("1", " "), (" ", "_"), ("\n", ""), ("'s 'll", "'re''v"))):
+        starts = [*piece_starts(np.frombuffer(f"\0{text}\0".encode("utf-32-le"), "<u4")) - 1, len(text)]
+        assert split.findall(text) == [text[a:b] for a, b in zip(starts[1:-2], starts[2:-1])], repr(text)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ["It's  a\n\n test_1 ½² ", None, "", "<|endoftext|> x", "日本語 text\u3000", "  ", "a\x1cb\x85c", "é" * 5000] * 3
     rows = [(i % 20, text) for i, text in enumerate(texts)]

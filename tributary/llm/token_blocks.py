@@ -14,6 +14,8 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +26,57 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from tributary.llm.words import text_slices
+from tributary.llm.words import mixed, text_slices
 
 BLOCK = 1 << 16
 CHUNK = 1 << 20  # ids; a chunk ends with the document that reaches this number
-KEPT_PIECES = 500_000  # distinct pieces whose ids a task remembers
+PART_BITS = 20  # texts are split into pieces a million characters at a time, but for longer single texts
+KEPT_PIECES = 2_000_000  # distinct pieces of text whose ids a task remembers, in about 40 bytes each
 
-#: How byte-level encoders split text before they merge bytes: contractions, letters, numbers, other signs, white space.
-_SPLIT = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-#: Characters beyond those that the pattern above is known to class as the encoders do.
-_RARE = re.compile(r"[^\t-\r -~ -±´-¸º»¿-ɏΈ-ώА-я‐-‧]")
+#: Characters beyond those that are known to be classed as the encoders do.
+_RARE = re.compile(r"[^\t-\r -~ -±´-¸º»¿-ɏΈ-ώА-я‐-‧]")
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
+_BREAK, _SPACE, _LETTER, _DIGIT, _SIGN = range(5)
+#: The kind of every character up to the last one that isn't rare.
+_KINDS = np.array([_BREAK, *(_SPACE if c.isspace() else _LETTER if c.isalpha() else _DIGIT if c.isdecimal() else _SIGN for c in map(chr, range(1, 0x2028)))], np.uint8)
+_VALUES = mixed(np.arange(1, len(_KINDS) + 1, dtype=np.uint64))
+_ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")  # these follow an apostrophe as a piece of their own
+
+
+def piece_starts(codes: np.ndarray) -> np.ndarray:
+    """Where the pieces begin into which byte-level encoders split text before they merge bytes.
+
+    ``codes`` are characters of texts, with a 0 before and after each text. Letters, digits and other signs make pieces, each with a space before it; an apostrophe
+    with one of some endings is a piece; so is what else there is of white space, where the last sign before a word stands alone.
+    """
+    kinds = _KINDS[codes]
+    begin = np.append(True, kinds[1:] != kinds[:-1]) | (kinds == _BREAK)
+    last = np.append((kinds[:-1] == _SPACE) & (kinds[1:] > _SPACE), False)  # white space right before a word
+    begin |= last
+    begin[1:] &= ~(last[:-1] & (codes[:-1] == 0x20))
+    quotes = np.flatnonzero(begin & (codes == ord("'")))
+    for ending in _ENDINGS:
+        at = quotes[quotes + len(ending) < len(codes)]
+        for k, sign in enumerate(ending):
+            at = at[codes[at + k + 1] == ord(sign)]
+        begin[at + 1] = False
+        begin[at + 1 + len(ending)] = True
+    return np.flatnonzero(begin)
+
+
+def _byte_signs() -> dict[int, int]:
+    """The sign by which byte-level vocabularies write each byte: printable Latin-1 as itself, the others in order from 256 on."""
+    printed = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printed]
+    return {b: b for b in printed} | {b: 256 + k for k, b in enumerate(others)}
+
 
 class Encoder:
-    """Encodes texts as the tokenizer does; byte-level encoders encode each distinct piece of text once."""
+    """Encodes texts as the tokenizer does; byte-level encoders encode each distinct piece of text once.
+
+    Pieces are known by a 64-bit hash. Past ``KEPT_PIECES``, only those of the texts at hand stay.
+    """
 
     def __init__(self, definition: str):
         told = json.loads(definition)
@@ -48,25 +86,58 @@ class Encoder:
         before = told.get("pre_tokenizer") or {}
         self.by_piece = told["model"]["type"] == "BPE" and not told.get("normalizer") and not told["model"].get("dropout") and {k: before.get(k, True) for k in _BYTE_LEVEL} == _BYTE_LEVEL
         self.special = [x["content"] for x in told.get("added_tokens", [])]
-        self.known: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _pieces(self, text: str) -> list[str] | None:
-        if not self.by_piece or _RARE.search(text) or any(x in text for x in self.special):
-            return None
-        return _SPLIT.findall(text)
+        bare = {"pre_tokenizer": None, "post_processor": None, "truncation": None, "padding": None, "added_tokens": []}
+        self.merger = Tokenizer.from_str(json.dumps(told | bare)) if self.by_piece else None
+        self.signs = _byte_signs()
+        self.hashes, self.first, self.sizes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, "<u4")
+
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        signs = [piece.encode().decode("latin-1").translate(self.signs) for piece in pieces]
+        found = [x.ids for x in self.merger.encode_batch_fast(signs, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.first = np.insert(self.first, at, (len(self.ids) + np.cumsum(sizes) - sizes)[order])
+        self.sizes = np.insert(self.sizes, at, sizes[order])
+        self.hashes = np.insert(self.hashes, at, hashes[order])
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), "<u4", int(sizes.sum())))
+
+    def _known(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(len(hashes), bool)
+        return self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] == hashes
+
+    def _plain(self, texts: list[str]) -> list[bytes]:
+        joined = "\0".join(["", *texts, ""])
+        codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        starts = piece_starts(codes)
+        lengths = np.diff(starts, append=len(codes))
+        powers = np.full(lengths.max(), 0x9E3779B97F4A7C15, np.uint64)
+        powers[0] = 1
+        hashes = mixed(np.add.reduceat(_VALUES[codes] * np.cumprod(powers)[np.arange(len(codes)) - np.repeat(starts, lengths)], starts))
+        named = pa.array(hashes).dictionary_encode()
+        which, distinct = named.indices.to_numpy(), named.dictionary.to_numpy()
+        seen = np.zeros(len(distinct), np.int64)
+        seen[which[::-1]] = np.arange(len(which))[::-1]  # where each piece comes first
+        if len(self.hashes) > KEPT_PIECES:
+            self.hashes, self.first, self.sizes, self.ids = self.hashes[:0], self.first[:0], self.sizes[:0], self.ids[:0]
+        new = np.flatnonzero(~self._known(distinct))
+        begin = starts[seen[new]]
+        self._learn(distinct[new], [joined[a:b].strip("\0") for a, b in zip(begin.tolist(), (begin + lengths[seen[new]]).tolist(), strict=True)])
+        at = np.searchsorted(self.hashes, distinct)[which]
+        sizes = self.sizes[at]
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.repeat(self.first[at] - ends + sizes, sizes) + np.arange(ends[-1])]
+        edges = ends[codes[starts] == 0].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
-        split = [self._pieces(text) for text in texts]
-        if len(self.known) > KEPT_PIECES:
-            self.known.clear()
-        new = list(set().union(*filter(None, split)).difference(self.known))
-        self.known.update(zip(new, self._whole(new), strict=True))
-        known = self.known.__getitem__
-        return [self._whole([text])[0] if pieces is None else b"".join(map(known, pieces)) for text, pieces in zip(texts, split, strict=True)]
+        plain = [self.by_piece and not _RARE.search(text) and not any(x in text for x in self.special) for text in texts]
+        part = np.cumsum([len(text) for text in texts]) >> PART_BITS
+        groups = groupby(((k, text) for k, text, fine in zip(part.tolist(), texts, plain, strict=True) if fine), itemgetter(0))
+        found = chain.from_iterable(self._plain([text for _, text in group]) for _, group in groups)
+        return [next(found) if fine else np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text, fine in zip(texts, plain, strict=True)]
 
 
 @lru_cache(maxsize=1)
