@@ -10,10 +10,12 @@ from pyspark.sql.window import Window
 
 from tributary.llm.decontamination import is_contaminated, overlaps
 from tributary.llm.language import fit, host_of, identify
+from tributary.llm.lexical import ranked
 from tributary.llm.mixture import repetitions
 from tributary.llm.near_duplicates import near_duplicates
 from tributary.llm.token_blocks import read_tokens, write_tokens
 from tributary.llm.nearest import build_index, search, usable
+from tributary.llm.packing import pieces, sequences
 from tributary.llm.repeated_lines import repeated_lines
 from tributary.llm.sharding import numbered, shard_of
 from tributary.llm.url_filter import judged
@@ -107,3 +109,14 @@ def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how many of its lines an earlier document or line already has, within two edits, and which."""
     found = repeated_lines(spark, table(spark, root, "documents"), edits=2)
     return found.select(F.col("id").alias("doc_id"), "n_lines", F.size("repeated").alias("n_repeated"), "repeated")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that say most about each benchmark item, by its words."""
+    found = ranked(spark, table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of up to 1024 tokens."""
+    return pieces(sequences(spark, table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))

@@ -141,7 +141,7 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
+def encoder_of(definition: str) -> Encoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
     return Encoder(definition)
 
@@ -178,7 +178,7 @@ def write_tokens(spark: SparkSession, documents: DataFrame, path: str, tokenizer
             values = [[part], [chunk], [ids], [sizes], [len(tokens)], [pack(tokens)]]
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, _TYPES, strict=True)], names=_NAMES)
 
-        encoder = _encoder(definition.value)
+        encoder = encoder_of(definition.value)
         for batch in text_slices(batches, "text"):
             encoded = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
             for i, found in zip(batch.column("id").to_pylist(), encoded, strict=True):
