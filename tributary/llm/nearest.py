@@ -43,11 +43,14 @@ def build_index(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, np.nda
     """Index ``rows`` (``id``, ``vector``), all of them. The pivots are 256 of them, chosen by a hash of their id.
 
     Each row of the index is a segment of up to 8192 vectors with its inverted files: the different vectors, their ids in order, and where each
-    one's ids begin. Vectors of another length than the first pivot are left out.
+    one's ids begin. Only vectors of the most frequent length take part, as others have no distance to them; of lengths that are as frequent, the greatest counts.
     """
+    lengths = rows.groupBy(F.size("vector").alias("width")).count()
+    common = lengths.orderBy(F.desc("count"), F.desc("width")).first()
+    width = common["width"] if common else 0
+    rows = rows.filter(F.size("vector") == width)
     chosen = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
-    width = len(chosen[0]["vector"]) if chosen else 0
-    pivots = np.array([r["vector"] for r in chosen if len(r["vector"]) == width]).reshape(-1, width)
+    pivots = np.array([r["vector"] for r in chosen]).reshape(-1, width)
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def segment(ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
@@ -73,7 +76,7 @@ def build_index(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, np.nda
         if len(ids):
             yield segment(ids, vectors)
 
-    index = rows.filter(F.size("vector") == width).mapInArrow(post, _INDEX)
+    index = rows.mapInArrow(post, _INDEX)
     return materialize(spark, index, "index"), pivots
 
 
