@@ -60,13 +60,13 @@ class LanguageModel:
 def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", rows: int = 20_000) -> LanguageModel:
     """Learn trigram rates from labelled documents.
 
-    ``rows`` bounds the sample: of a larger table about that many rows are used, chosen by a hash of their text.
-    Rows without text or label don't count. An empty table gives a model that knows no language.
+    ``rows`` bounds the sample: of a larger table about that many rows are used, chosen by a hash of their text. Every language has an equal share of them, so that
+    a rare one is learnt from all that there is of it. Rows without text or label don't count. An empty table gives a model that knows no language.
     """
-    total = labelled.count()
     texts = labelled.select(F.lower(F.trim(F.col(language_column))).alias("language"), F.col(text_column).alias("text")).filter("language IS NOT NULL AND text IS NOT NULL")
-    if total > rows:
-        texts = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit((rows << 20) // total))
+    sizes = labelled.groupBy(F.lower(F.trim(F.col(language_column))).alias("language")).agg(F.count("*").alias("held")).filter("language IS NOT NULL")
+    share = rows / max(1, sizes.count())
+    texts = texts.join(sizes, "language").filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * F.col("held") < share * (1 << 20)).drop("held")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
