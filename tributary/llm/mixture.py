@@ -69,7 +69,8 @@ def repetitions(spark: SparkSession, documents: DataFrame, weights: DataFrame, s
     last = draws.withColumn("reached", reached).filter("reached <= left").groupBy("source").agg(F.max("draw").alias("upto"))
     # Where no draw of the limiting range is taken, the range below it is the last.
     last = limit.join(last, F.col("__source").eqNullSafe(F.col("source")), "left").select("__source", F.coalesce("upto", F.shiftleft("__cell", 63 - CELLS) - 1).alias("upto"))
-    plan = materialize(spark, plan.join(last, F.col("source").eqNullSafe(F.col("__source")), "left").drop("__source"), "mix")
+    plan = plan.join(last, F.col("source").eqNullSafe(F.col("__source")), "left").drop("__source")
+    plan = materialize(spark, plan.withColumn("upto", F.when(F.col("rest") > 0, F.col("upto"))), "mix")  # else texts without words come once more
     found = sized.join(plan.select(F.col("source").alias("__source"), F.col("size").alias("source_size"), "target", "whole", "rest", "upto"), F.col("source").eqNullSafe(F.col("__source")))
     return found.select("id", "source", "size", "source_size", "target", _times().alias("times")), plan
 
