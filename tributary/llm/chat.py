@@ -34,7 +34,7 @@ def unescape(text: str) -> str:
 
 def render(role: str, text: str) -> tuple[str, int, int]:
     """A marked turn, and where in it the text begins and ends."""
-    head, body = f"{START}{quote(role, safe=' <>|')}\n" if re.search(r"[\n%<]", role) else f"{START}{role}\n", escape(text)
+    head, body = f"{START}{quote(role, safe=' >|')}\n" if re.search(r"[\n%<]", role) else f"{START}{role}\n", escape(text)
     return f"{head}{body}{END}\n", len(head), len(head) + len(body)
 
 
