@@ -55,7 +55,8 @@ def chats():
         for turn in range(rng.randint(1, 9)):
             text = rng.choice(["yes.", "no", "why?", " \n", "", None, "so!\n", "é…", f"{turn}.", f"{turn}"])
             found += [(conversation, rng.choice([turn, turn, turn, None, turn + 2]), rng.choices(roles, (5, 5, 2, 1, 1))[0], text)] * rng.choice([1, 1, 1, 2])
-    # One long conversation, which several tasks work on.
+    # Two long conversations, which several tasks work on: one without faults, one full of them.
+    found += [(1001, k, roles[k % 2], f"{k}.") for k in range(6000)]
     return found + [(1000, k, rng.choices(roles, (5, 5, 1, 1, 1))[0], rng.choice([f"{k}.", f"{k}", "", "yes."])) for k in range(6000)]
 
 

@@ -203,14 +203,14 @@ _CHOSEN = pa.schema([("conversation", pa.int64()), ("place", pa.int64()), ("ille
 
 def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From the parts of each conversation in order: the edits of each part that are cheapest in all."""
-    now, search, waiting, last = None, None, deque(), ""
+    now, search, waiting, settled, last = None, None, deque(), [], None
 
     def rows(moves: list[Move]) -> list[dict]:
         return [waiting.popleft() | {"before": m.before, "cost": m.cost, "edits": m.edits} for m in moves]
 
     def close() -> list[dict]:
         search.advance(END_MOVES)
-        *moves, end = search.settle() + search.path(NOTHING)
+        *moves, end = settled + search.path(NOTHING)
         moves[-1] = moves[-1]._replace(cost=moves[-1].cost + end.cost, edits=moves[-1].edits + end.edits)
         return rows(moves)
 
@@ -220,13 +220,14 @@ def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if now != (part["conversation"],):
                 if now:
                     found += close()
-                now, search, last = (part["conversation"],), Survivors(NOTHING), None
+                now, search, settled, last = (part["conversation"],), Survivors(NOTHING), [], None
             bad = last is not None and last + part["first"] not in _SOUND_PAIRS
             waiting.append({"conversation": part["conversation"], "place": part["place"], "illegal": part["illegal"] + bad})
             last = part["last"]
             search.advance([Move(**m) for m in part["moves"]])
-            if len(waiting) > 1:  # the last part waits for what is inserted at the end
-                found += rows(search.settle()[: len(waiting) - 1])
+            settled += search.settle()
+            ready, settled = settled[: len(waiting) - 1], settled[len(waiting) - 1 :]  # the last part waits for what is inserted at the end
+            found += rows(ready)
         yield pa.RecordBatch.from_pylist(found, _CHOSEN)
     if now:
         yield pa.RecordBatch.from_pylist(close(), _CHOSEN)
