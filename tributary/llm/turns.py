@@ -269,7 +269,7 @@ def _steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def edited(rows: DataFrame, edits: DataFrame) -> DataFrame:
     """All rows of :func:`judged` and the inserted ones, with the ``edit`` (K, R, D or I) and the role it gives; ``place`` and ``step`` order them. Rows with edit D aren't part of the repaired conversation."""
     steps = edits.select("place", "before", "edits").mapInArrow(_steps, "place long, steps array<struct<edit: string, role: string>>")
-    found = rows.join(steps, "place").select("conversation", "place", "turn", "role", "text", F.posexplode("steps").alias("step", "done"))
+    found = rows.join(steps.hint("merge"), "place").select("conversation", "place", "turn", "role", "text", F.posexplode("steps").alias("step", "done"))
     text = F.when(F.col("done.edit") == "I", "").otherwise(F.col("text"))
     return found.select("conversation", "place", "step", "turn", F.col("done.edit").alias("edit"), F.coalesce("done.role", "role").alias("role"), text.alias("text"))
 
