@@ -10,9 +10,9 @@ from tributary.plans import income, retail
 
 
 def test_text_after_a_json_object_is_malformed(spark):
-    texts = ['{"a":1}', "{}", '{"a":"it\\\'s"}', '{"a":1} xyz', '{"a":1}{"b":2}', '{"a":1},{"b":1}', "[1]", '{"a":1', ""]
+    texts = ['{"a":1}', "{}", '{"a":"it\\\'s"}', '{"a":1} xyz', '{"a":1}{"b":2}', '{"a":1},{"b":1}', "[1]", '{"a":1', "", '{"a":1}]', '{"a":1}] xyz', "null", '{"a":1},']
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(is_json_object("t")).collect()
-    assert [r[0] for r in rows] == [True] * 3 + [False] * 6
+    assert [r[0] for r in rows] == [True] * 3 + [False] * 10
 
 
 def test_r2_is_null_for_equal_labels(spark):

@@ -9,8 +9,9 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from tributary.plans.activity import _latest_version, event_time, to_events, upsert_device_totals, windowed_counts
+from tributary.plans.activity import event_time, to_events, upsert_device_totals, windowed_counts
 from tributary.streaming.files import drain_foreach_batch, drain_to_files, file_stream
+from tributary.streaming.keyed import KeyedTable
 
 
 @pytest.fixture
@@ -42,18 +43,18 @@ def test_ingest_loads_every_row_once(spark, arrivals, tmp_path):
 
 def test_device_totals_add_up_over_batches_and_replays(spark, arrivals, tmp_path):
     events, folder, arrive = arrivals
-    target, seen = f"{tmp_path}/totals", []
+    target, seen = KeyedTable(spark, f"{tmp_path}/totals", ["device"], buckets=4), []
 
     def apply(batch, batch_id):
         for _ in range(2):  # the second time is a replay
-            upsert_device_totals(spark, target, batch, batch_id)
+            upsert_device_totals(target, batch, batch_id)
         seen.append(batch_id)
 
     for count in (3, 3):
         arrive(count)
         drain_foreach_batch(file_stream(spark, folder, events.schema, max_files=1), apply, f"{tmp_path}/checkpoint")
     assert seen == list(range(6))
-    got = spark.read.parquet(f"{target}/v={_latest_version(spark, target)}")
+    got = target.read()
     want = events.groupBy("device").agg(F.count("*").alias("events"), F.max(event_time()).alias("last_event_time"))
     assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
 

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.operators import layout
-from tributary.operators.merge import When, merge, src, tgt
 from tributary.session import work_dir
 from tributary.sources.tables import table, table_path
+from tributary.streaming import late
 from tributary.streaming.files import drain_foreach_batch, drain_to_files, file_stream
+from tributary.streaming.keyed import KeyedTable
 
 COUNT_COLS = ["window_start", "window_end", "action", "count"]
 
@@ -107,63 +108,33 @@ def activity_hourly_watermark(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/table").select(*COUNT_COLS)
 
 
-def _latest_version(spark: SparkSession, path: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    done = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-    versions = [int(n.split("=")[1]) for n in done if n.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS"))]
-    return max(versions) if versions else None
+def fold_device_totals(rows: DataFrame) -> DataFrame:
+    """Stored totals and those of a new batch as one total per device."""
+    return rows.groupBy("device").agg(F.sum("events").alias("events"), F.max("last_event_time").alias("last_event_time"))
 
 
-def upsert_device_totals(spark: SparkSession, target: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch's per-device totals into the target table.
-
-    Each batch writes a new version ``v=<batch_id>`` of the target; a batch whose id
-    is not newer than the latest version was applied already (a replay) and is
-    skipped, so replays never double count.
-    """
-    current = _latest_version(spark, target)
-    if current is not None and batch_id <= current:
-        return
-    totals = batch.groupBy("device").agg(
-        F.count(F.lit(1)).alias("events"), F.max(event_time()).alias("last_event_time")
-    )
-    if current is None:
-        merged = totals
-    else:
-        existing = spark.read.parquet(f"{target}/v={current}")
-        merged = merge(
-            existing,
-            totals,
-            ["device"],
-            [
-                When(
-                    "matched",
-                    "update",
-                    assign={
-                        "events": tgt("events") + src("events"),
-                        "last_event_time": F.greatest(tgt("last_event_time"), src("last_event_time")),
-                    },
-                ),
-                When("not_matched", "insert"),
-            ],
-        ).table
-    merged.write.mode("overwrite").parquet(f"{target}/v={batch_id}")
+def upsert_device_totals(target: KeyedTable, batch: DataFrame, batch_id: int) -> None:
+    """Add one micro-batch's events to the totals per device; a replayed batch counts once."""
+    totals = batch.groupBy("device").agg(F.count(F.lit(1)).alias("events"), F.max(event_time()).alias("last_event_time"))
+    target.apply(totals, batch_id, fold_device_totals)
 
 
 def activity_device_upsert(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "activity_device_totals")
-    target = f"{base}/table"
+    target = KeyedTable(spark, f"{base}/table", ["device"])
+    drain_foreach_batch(_events(spark, root), lambda batch, batch_id: upsert_device_totals(target, batch, batch_id), f"{base}/_checkpoint")
+    return target.read().select("device", "events", "last_event_time")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_device_totals(spark, target, batch, batch_id)
 
-    drain_foreach_batch(_events(spark, root), apply, f"{base}/_checkpoint")
-    latest = _latest_version(spark, target)
-    return spark.read.parquet(f"{target}/v={latest}").select("device", "events", "last_event_time")
+def activity_late_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly counts as published an hour after each window's end, and what later arrivals add to them.
+
+    The stream is started twice against one checkpoint; the second run finds nothing new."""
+    path = work_dir(spark, "activity_late_corrections")
+    for _ in range(2):
+        events = _events(spark, root).withColumns({"event_time": event_time(), "arrival_time": F.timestamp_millis("arrival_time"), "action": F.col("gt")})
+        late.count_and_set_aside(spark, events, ["action"], path)
+    return late.corrections(spark, path, ["action"])
 
 
 def compact_table(spark: SparkSession, path: str, target_bytes: int = layout.TARGET_FILE_BYTES) -> str:
@@ -201,6 +172,14 @@ SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, gt AS action,
 FROM s GROUP BY ALL
 """
 
+ACTIVITY_LATE_CORRECTIONS_SQL = f"""
+WITH e AS (SELECT time_bucket(INTERVAL 1 HOUR, {_EVENT_TIME}) AS window_start, gt AS action, epoch_ms(arrival_time) AS arrived FROM activity_stream),
+l AS (SELECT *, arrived >= window_start + INTERVAL 2 HOUR AS late FROM e)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, action, count_if(NOT late) AS published, count_if(late) AS late,
+       count(*) AS total, max(arrived) FILTER (WHERE late) AS last_late_arrival
+FROM l GROUP BY ALL
+"""
+
 ACTIVITY_DEVICE_UPSERT_SQL = f"""
 SELECT device, COUNT(*) AS events, MAX({_EVENT_TIME}) AS last_event_time FROM activity_stream GROUP BY device
 """

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.operators import ordered
+from tributary.operators.metrics import Aggregate, Derived, Drift, drifted, measured
 from tributary.operators.merge import When, latest_per_key, merge, src
 from tributary.session import materialize
 from tributary.sources.tables import table
@@ -563,26 +564,41 @@ def income_slices(spark: SparkSession, root: str) -> DataFrame:
     return slices(cleaned_log(spark, root))
 
 
-def custom_metrics(clean: DataFrame, column: str = "fnlwgt") -> DataFrame:
-    """A templated aggregate (mean of ln(|x| + 1)), a derived metric (its exp) and a
-    drift metric (minus the baseline's derived metric), per day and model."""
-    start, _ = day_window()
-    la = F.avg(F.log(F.abs(F.col(column)) + 1))
-    per = clean.groupBy(start.alias("window_start"), "model_version").agg(la.alias("log_avg"))
-    per = per.withColumn("column_name", F.lit(column))
-    base = clean.where(week_index() == 0).agg(F.exp(la).alias("__base")).withColumn("column_name", F.lit(column))
-    return per.join(base, "column_name", "left").select(
-        "window_start",
-        "model_version",
-        "column_name",
-        "log_avg",
-        F.exp("log_avg").alias("exp_log"),
-        (F.exp("log_avg") - F.col("__base")).alias("delta_exp"),
-    )
+#: The mean of a column's logarithms, its exponential (both little moved by single large values) and the share of missing values.
+MONITOR_METRICS = [
+    Derived("exp_log", "exp(log_avg)"),
+    Aggregate("log_avg", "avg(ln(abs({column}) + 1))", NUMERIC),
+    Aggregate("missing", "avg(CAST({column} IS NULL AS DOUBLE))", NUMERIC + TEXT),
+]
+MONITOR_DRIFTS = [Drift("exp_log_change", "exp_log", "current / baseline - 1", 0.1), Drift("missing_change", "missing", "current - baseline", 0.02)]
 
 
 def income_custom_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return custom_metrics(cleaned_log(spark, root))
+    """One column's metrics per day and model, with the difference to the first week."""
+    start, _ = day_window()
+    metrics = [Aggregate("log_avg", "avg(ln(abs({column}) + 1))", ["fnlwgt"]), Derived("exp_log", "exp(log_avg)")]
+    clean = cleaned_log(spark, root)
+    values = measured(clean.withColumn("window_start", start), WEEKLY, metrics)
+    baseline = measured(clean.where(week_index() == 0), [], metrics)
+    changes = drifted(values, baseline, [Drift("delta_exp", "exp_log", "current - baseline")])
+    every = values.unionByName(changes.select(*WEEKLY, "column_name", "metric", F.col("change").alias("value")))
+    wide = [F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in ("log_avg", "exp_log", "delta_exp")]
+    return every.groupBy(*WEEKLY, "column_name").agg(*wide)
+
+
+def metric_alerts(clean: DataFrame, metrics: Sequence[Aggregate | Derived], drifts: Sequence[Drift]) -> DataFrame:
+    """Per week and model, the columns where a metric moved further from the first week than its limit allows.
+
+    The values of all metrics, and all changes, are stored before alerts are picked from them."""
+    spark, rows = clean.sparkSession, with_week(clean)
+    values = materialize(spark, measured(rows, WEEKLY, metrics), "metric_values")
+    baseline = measured(rows.where(F.col("window_start") == F.lit(WEEK0)), [], metrics)
+    changes = materialize(spark, drifted(values, baseline, drifts), "metric_changes")
+    return changes.where("alert").drop("alert")
+
+
+def income_metric_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return metric_alerts(cleaned_log(spark, root), MONITOR_METRICS, MONITOR_DRIFTS)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
@@ -729,6 +745,20 @@ SELECT window_start, model_version, slice_key, slice_value, COUNT(*) AS rows,
 FROM x GROUP BY ALL
 """
 
+INCOME_METRIC_ALERTS_SQL = f"""
+WITH {_CTE},
+long AS ({" UNION ALL ".join(
+    f"SELECT w, model_version, '{c}' AS column_name, " + (f"ln(abs({c}) + 1)" if c in NUMERIC else "NULL") + f" AS l, CAST({c} IS NULL AS INTEGER) AS m FROM wk WHERE w IS NOT NULL"
+    for c in NUMERIC + TEXT)}),
+cur AS (SELECT w, model_version, column_name, exp(AVG(l)) AS e, AVG(m) AS m FROM long GROUP BY ALL),
+base AS (SELECT column_name, exp(AVG(l)) AS e, AVG(m) AS m FROM long WHERE w = 0 GROUP BY ALL),
+d AS (SELECT w, model_version, column_name, 'exp_log_change' AS metric, c.e AS current_value, b.e AS baseline_value, c.e / b.e - 1 AS change, 0.1 AS most
+      FROM cur c JOIN base b USING (column_name)
+      UNION ALL SELECT w, model_version, column_name, 'missing_change', c.m, b.m, c.m - b.m, 0.02 FROM cur c JOIN base b USING (column_name))
+SELECT TIMESTAMPTZ '2024-02-05 00:00:00+00' + to_days(7 * w) AS window_start, model_version, column_name, metric, current_value, baseline_value, change
+FROM d WHERE abs(change) > most
+"""
+
 INCOME_CUSTOM_METRICS_SQL = f"""
 WITH {_CTE},
 p AS (SELECT date_trunc('day', scored_at) AS window_start, model_version, AVG(ln(abs(fnlwgt) + 1)) AS log_avg

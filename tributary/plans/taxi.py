@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.time import ceil_to_grid, is_weekend, month_key
+from tributary.operators.entitlements import extracts
 from tributary.operators import layout
 from tributary.operators.features import asof_join, keyed_lookup, windowed_features
 from tributary.operators.merge import upsert
@@ -24,6 +25,7 @@ from tributary.operators.stats import column_summary, fixed_width_histogram, reg
 from tributary.operators.widen import widen, widening_report
 from tributary.session import materialize, work_dir
 from tributary.sources.tables import table, table_path
+from tributary.streaming.keyed import KeyedTable
 from tributary.streaming.files import drain_foreach_batch, file_stream
 
 PICKUP = "tpep_pickup_datetime"
@@ -249,27 +251,20 @@ def taxi_regression_monitor(spark: SparkSession, root: str) -> DataFrame:
 def taxi_feature_stream(spark: SparkSession, root: str) -> DataFrame:
     """Pickup features maintained from a trip stream by upserting each micro-batch.
 
-    The windowed aggregate keeps per-(zip, window) state (no watermark: trips may
-    arrive in any order), and each micro-batch's updated rows are written under
-    their batch id. A replayed batch overwrites its own folder, so it changes
-    nothing; the table is the last written row per (zip, ts).
+    The windowed aggregate keeps per-(zip, window) state (no watermark: trips may arrive in any order), and each micro-batch's updated rows
+    replace those stored under their keys.
     """
     trips = _trips(spark, root)
-    stream = file_stream(spark, table_path(root, "taxi_trips"), trips.schema)
-    feats = pickup_features(stream)
+    feats = pickup_features(file_stream(spark, table_path(root, "taxi_trips"), trips.schema))
     base = work_dir(spark, "taxi_feature_stream")
+    target = KeyedTable(spark, f"{base}/table", ["zip", "ts"])
 
-    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{base}/table/_batch={batch_id}"
-        )
+    def replace(rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*PICKUP_FEATURES), "_new")
+        return rows.groupBy("zip", "ts").agg(newest.alias("f")).select("zip", "ts", "f.*")
 
-    drain_foreach_batch(feats, upsert_batch, f"{base}/_checkpoint", output_mode="update")
-    rows = spark.read.parquet(f"{base}/table")
-    latest = rows.groupBy("zip", "ts").agg(
-        F.max_by(F.struct(*PICKUP_FEATURES), "_batch").alias("f")
-    )
-    return latest.select("zip", "ts", "f.*")
+    drain_foreach_batch(feats, lambda batch, batch_id: target.apply(batch, batch_id, replace), f"{base}/_checkpoint", output_mode="update")
+    return target.read().select("zip", "ts", *PICKUP_FEATURES)
 
 
 TAXI_ZIP_LIVE_TOTALS_SQL = """
@@ -382,30 +377,21 @@ def partition_filter(specs: list[dict]) -> Column:
 
 
 # Recipient entitlements: inclusive pickup-zip ranges granted and revoked.
-ENTITLEMENTS = {
-    "north": {"grant": [(10001, 10100)], "revoke": []},
-    "south": {"grant": [(10050, 10250)], "revoke": [(10200, 10250)]},
-}
+#: Pickup zips that recipients are granted, and that are taken away from them again.
+ENTITLEMENTS = [("north", 10001, 10100, False), ("south", 10050, 10250, False), ("south", 10200, 10250, True)]
 
 
-def entitled(rules: dict, col: str) -> Column:
-    """Granted by some range and revoked by none (a revocation beats a grant)."""
-    g = F.lit(False)
-    for lo, hi in rules["grant"]:
-        g = g | F.col(col).between(lo, hi)
-    r = F.lit(False)
-    for lo, hi in rules["revoke"]:
-        r = r | F.col(col).between(lo, hi)
-    return g & ~r
+def share_by_recipient(spark: SparkSession, trips: DataFrame, grants: DataFrame) -> DataFrame:
+    """Store the trips that each recipient may see by their pickup zip, one folder per recipient; the trips are read once."""
+    path = work_dir(spark, "taxi_share_by_recipient")
+    extracts(trips, "pickup_zip", grants).write.partitionBy("recipient").parquet(path)
+    return spark.read.parquet(path).select("recipient", *TRIP_COLS)
 
 
 def taxi_share_by_recipient(spark: SparkSession, root: str) -> DataFrame:
-    """Per recipient, the trips of its granted, unrevoked zips, written one folder per recipient."""
-    trips = _trips(spark, root)
-    base = work_dir(spark, "taxi_share_by_recipient")
-    for name, rules in ENTITLEMENTS.items():
-        trips.where(entitled(rules, "pickup_zip")).write.mode("overwrite").parquet(f"{base}/recipient={name}")
-    return spark.read.parquet(base).select("recipient", *TRIP_COLS)
+    """Per recipient, the trips of its granted, unrevoked zips."""
+    grants = spark.createDataFrame(ENTITLEMENTS, "recipient string, low int, high int, revoked boolean")
+    return share_by_recipient(spark, _trips(spark, root), grants)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)

@@ -91,21 +91,6 @@ def drain_foreach_batch(
         raise q.exception()
 
 
-def drain_to_memory(stream: DataFrame, name: str, checkpoint: str, output_mode: str = "complete") -> None:
-    """Run an aggregate stream into an in-memory table ``name`` (result tables of bounded size)."""
-    q = (
-        stream.writeStream.format("memory")
-        .queryName(name)
-        .option("checkpointLocation", checkpoint)
-        .outputMode(output_mode)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-
-
 def _leaves(fields: T.StructType, path: tuple[str, ...] = ()) -> dict[tuple[str, ...], T.DataType]:
     """The fields of a nested type that hold values, by their path."""
     found = {}
