@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.operators.quality import expect_drop, expect_warn
-from tributary.session import work_dir
+from tributary.operators.catalog import CatalogTable
+from tributary.session import materialize, work_dir
 from tributary.sources.tables import table
 
 # Highest-spending customers after a date, as plain SQL over the two tables.
@@ -168,3 +169,44 @@ def retail_sales_mart(spark: SparkSession, root: str) -> DataFrame:
         reload_month(spark, name, rows, latest)
     spark.sql(f"DROP TABLE {name}")  # from the catalog alone: the files belong to the path
     return spark.read.schema(MART_SCHEMA).parquet(path).select("month", "nation", "product_type", "quantity", "revenue")
+
+
+# ---------------------------------------------------------------- archive
+
+#: Orders dated before these days are archived, one run after the other.
+ARCHIVE_CUTOFFS = ("1997-01-01", "1998-01-01")
+
+RETAIL_ORDER_ARCHIVE_SQL = """
+SELECT o_orderkey, CASE WHEN o_orderdate < DATE '1997-01-01' THEN DATE '1997-01-01' WHEN o_orderdate < DATE '1998-01-01' THEN DATE '1998-01-01' END AS archived_by,
+       o_totalprice, (SELECT count(*) FROM lineitem WHERE l_orderkey = o_orderkey) AS lines
+FROM orders
+"""
+
+
+def archive_orders(spark: SparkSession, orders: CatalogTable, lines: CatalogTable, old_orders: CatalogTable, old_lines: CatalogTable, cutoff: str) -> None:
+    """Move orders dated before ``cutoff``, with their lines, from the live tables to the archives.
+
+    Rows are first added to the archives, unless they are there from a run that stopped half way, and then left out of the live tables. So a run
+    can be started again at any time, and a cutoff that was applied before changes nothing.
+    """
+    moving = materialize(spark, orders.read().where(F.col("o_orderdate") < F.lit(cutoff).cast("date")), "moving_orders")
+    their = lambda rows, how: rows.join(moving.select(F.col("o_orderkey").alias("l_orderkey")), "l_orderkey", how)
+    old_orders.append(moving.join(old_orders.read().select("o_orderkey"), "o_orderkey", "left_anti").withColumn("archived_by", F.lit(cutoff).cast("date")))
+    old_lines.append(their(lines.read(), "left_semi").join(old_lines.read().select("l_orderkey"), "l_orderkey", "left_anti"))
+    lines.overwrite(their(lines.read(), "left_anti"))
+    orders.overwrite(orders.read().join(moving.select("o_orderkey"), "o_orderkey", "left_anti"))
+
+
+def retail_order_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every order with the run that archived it, if one did, and its number of lines where it now lies."""
+    stored = {name: table(spark, root, name) for name in ("orders", "lineitem")}
+    orders, lines = (CatalogTable.create(spark, name, rows) for name, rows in stored.items())
+    old_orders = CatalogTable.create(spark, "old_orders", stored["orders"].limit(0).withColumn("archived_by", F.lit(None).cast("date")))
+    old_lines = CatalogTable.create(spark, "old_lines", stored["lineitem"].limit(0))
+    for cutoff in ARCHIVE_CUTOFFS:
+        archive_orders(spark, orders, lines, old_orders, old_lines, cutoff)
+    found = []
+    for some_orders, some_lines in ((orders.read().withColumn("archived_by", F.lit(None).cast("date")), lines.read()), (old_orders.read(), old_lines.read())):
+        counts = some_lines.groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(F.count(F.lit(1)).alias("lines"))
+        found.append(some_orders.join(counts, "o_orderkey", "left").select("o_orderkey", "archived_by", "o_totalprice", F.coalesce("lines", F.lit(0).cast("long")).alias("lines")))
+    return found[0].unionByName(found[1])

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.session import materialize
+from tributary.operators.nested import FORBIDDEN, NameCollision, clean_names, depth, flattened, storable, type_of
+from tributary.session import materialize, work_dir
 from tributary.sources.tables import table
 
 # Endpoint -> (list name in the payload, identifier field of a list element).
@@ -213,14 +214,6 @@ def workspace_tag_coverage(spark: SparkSession, root: str) -> DataFrame:
     return tag_coverage(resources(_records(spark, root), "clusters/list", CLUSTER))
 
 
-class NameCollision(ValueError):
-    """Two different field names sanitise to the same column name."""
-
-
-# Characters not allowed in column names, each replaced by an underscore.
-FORBIDDEN = r'[: \-&"\[\].]'
-
-
 def sanitize(name: Column) -> Column:
     return F.regexp_replace(name, FORBIDDEN, "_")
 
@@ -549,3 +542,34 @@ def library_inventory(spark: SparkSession, jobs: DataFrame) -> DataFrame:
 
 def workspace_library_inventory(spark: SparkSession, root: str) -> DataFrame:
     return library_inventory(spark, stored_variants(spark, _records(spark, root), "jobs/list"))
+
+
+# ---------------------------------------------------------------- every setting
+
+
+def store_nested(spark: SparkSession, variants: DataFrame, shapes: dict[str, T.DataType]) -> str:
+    """Store the resources of each endpoint as a nested table of its own, with clean field names at every depth; names that collide are refused. Returns the folder."""
+    path = work_dir(spark, "workspace_nested")
+    for endpoint, shape in shapes.items():
+        text = F.to_json("record")
+        rows = variants.where(F.col("endpoint") == endpoint).select(F.from_json(text, storable(shape)).alias("r")).select("r.*")
+        clean_names(rows).write.parquet(f"{path}/{endpoint.replace('/', '_')}")
+    return path
+
+
+def attributes(spark: SparkSession, records: DataFrame) -> DataFrame:
+    """Every value in every resource, by its path. No field is named here, so new ones need no change."""
+    listed = elements(records).select("endpoint", "resource_id", "element").distinct()
+    parsed = listed.select("endpoint", "resource_id", F.parse_json("element").alias("record"))
+    variants = materialize(spark, parsed, "workspace_records", partition_by=["endpoint"])
+    found = variants.groupBy("endpoint").agg(F.schema_of_variant_agg("record").alias("shape")).collect()  # one row per endpoint
+    shapes = {r["endpoint"]: type_of(r["shape"]) for r in found}
+    store_nested(spark, variants, shapes)
+    values = flattened(variants, ["endpoint", "resource_id"], "record", max(map(depth, shapes.values()), default=0))
+    kind, text = F.schema_of_variant("value"), F.try_variant_get("value", "$", "string")
+    number = F.when(~kind.isin("STRING", "BOOLEAN", "VOID"), F.try_variant_get("value", "$", "double"))
+    return values.select("endpoint", "resource_id", "path", F.when(kind.isin("STRING", "BOOLEAN"), text).alias("text_value"), number.alias("number_value")).distinct()
+
+
+def workspace_attributes(spark: SparkSession, root: str) -> DataFrame:
+    return attributes(spark, _records(spark, root))
