@@ -65,8 +65,8 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
     """
     texts = labelled.select(F.lower(F.trim(F.col(language_column))).alias("language"), F.col(text_column).alias("text")).filter("language IS NOT NULL AND text IS NOT NULL")
     sizes = labelled.groupBy(F.lower(F.trim(F.col(language_column))).alias("language")).agg(F.count("*").alias("held")).filter("language IS NOT NULL")
-    share = rows / max(1, sizes.count())
-    texts = texts.join(sizes, "language").filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * F.col("held") < share * (1 << 20)).drop("held")
+    share = rows / max(1, sizes.count())  # a row per language, as the model has, so every task can hold them
+    texts = texts.join(F.broadcast(sizes), "language").filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * F.col("held") < share * (1 << 20)).drop("held")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
