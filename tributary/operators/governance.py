@@ -1,7 +1,5 @@
-"""Access policies and write guards as plain DataFrame functions.
+"""Masks by tag and write guards as plain DataFrame functions.
 
-- Row filters and column masks are Column expressions of the reader; a secure view
-  applies them, so every query through the view sees the same policy.
 - Tags live in the column metadata of the schema (``{"tags": [...]}``), so a mask
   driven by a tag follows the column wherever the schema goes.
 - Constraints and schema checks run before a write and reject the whole batch.
@@ -9,10 +7,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,34 +26,6 @@ class Reader:
         return F.lit(group in self.groups)
 
 
-def secure_view(
-    spark: SparkSession,
-    df: DataFrame,
-    name: str,
-    reader: Reader,
-    row_filter: Callable[[Reader], Column] | None = None,
-    masks: Mapping[str, Callable[[Reader, Column], Column]] | None = None,
-) -> DataFrame:
-    """``df`` as ``reader`` may see it, registered as temporary view ``name``."""
-    out = df if row_filter is None else df.where(F.coalesce(row_filter(reader), F.lit(False)))
-    masks = masks or {}
-    out = out.select(*[masks[c](reader, F.col(c)).alias(c) if c in masks else F.col(c) for c in df.columns])
-    out.createOrReplaceTempView(name)
-    return out
-
-
-def hash_mask(group: str) -> Callable[[Reader, Column], Column]:
-    """Members see the value, others the lower-case hex MD5 of its text."""
-    return lambda r, c: F.when(r.is_member(group), c.cast("string")).otherwise(F.md5(c.cast("string")))
-
-
-def redact_mask(group: str, placeholder: str = "[REDACTED]") -> Callable[[Reader, Column], Column]:
-    """Members see the value as text, others a fixed placeholder (NULL stays NULL)."""
-    return lambda r, c: F.when(r.is_member(group), c.cast("string")).otherwise(
-        F.when(c.isNotNull(), F.lit(placeholder))
-    )
-
-
 def tag_columns(df: DataFrame, tags: Mapping[str, Sequence[str]]) -> DataFrame:
     """Attach tags to columns as schema metadata."""
     for col, ts in tags.items():

@@ -8,10 +8,16 @@ its progress in a checkpoint under the checkpoint root and runs with the
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.operators import layout
+from tributary.operators.scoring import logistic, scored, stored
 from tributary.session import work_dir
 from tributary.sources.tables import table, table_path
 from tributary.streaming import late
@@ -214,3 +220,48 @@ def sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 def activity_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Sessions of all events the stream delivered, each once, wherever a late one falls."""
     return sessions(activity_stream_ingest(spark, root).select("id", "user_id", "event_time").dropDuplicates(["id"]))
+
+
+# ---------------------------------------------------------------- moving or resting
+
+#: What the labels of events say about motion; other labels say nothing.
+MOVING = {"walk": 1.0, "bike": 1.0, "stairsup": 1.0, "stairsdown": 1.0, "sit": 0.0, "stand": 0.0}
+FIRST_SCORED = dt.datetime(2024, 3, 9, tzinfo=dt.timezone.utc)
+
+
+def motion_features() -> list[Column]:
+    """Strength of the acceleration and its logarithm; readings that are missing or no number count as none."""
+    axes = [F.nanvl(F.coalesce(F.col(c), F.lit(0.0)), F.lit(0.0)) for c in ("x", "y", "z")]
+    strength = F.least(F.sqrt(sum((a * a for a in axes), F.lit(0.0))), F.lit(1e6))
+    return [strength, F.log(strength + 0.01)]
+
+
+def fit_motion_model(events: DataFrame) -> LogisticRegressionModel:
+    """A stored logistic model of whether an event's person is moving, from labelled events."""
+    label = F.create_map(*[F.lit(v) for pair in MOVING.items() for v in pair])[F.col("gt")]
+    strength, log = motion_features()
+    rows = events.select(label.alias("moving"), strength.alias("strength"), log.alias("log")).where("moving IS NOT NULL")
+    vectors = VectorAssembler(inputCols=["strength", "log"], outputCol="features")
+    fitted = Pipeline(stages=[vectors, LogisticRegression(labelCol="moving", regParam=1e-4)]).fit(rows)
+    return stored(events.sparkSession, fitted.stages[-1], "activity_motion_model")
+
+
+def label_motion(events: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """``id``, ``probability`` of moving and ``prediction`` for each event, of a table or a stream. Labels aren't read."""
+    load = logistic(model.coefficients.toArray().tolist(), float(model.intercept))
+    found = scored(events.select("id", "x", "y", "z"), F.array(*motion_features()), 2, load, "probability")
+    return found.select("id", "probability", F.when(F.col("probability") >= 0.5, "moving").otherwise("resting").alias("prediction"))
+
+
+def activity_motion_model(spark: SparkSession, root: str) -> DataFrame:
+    """Learn from labelled events before a date who is moving, then label all later ones as they stream in.
+
+    The stream is started twice against one checkpoint; the second run finds nothing new. An event delivered again is scored again and dropped on reading, so that
+    the stream needs no memory of all ids."""
+    earlier = table(spark, root, "activity_stream").where(event_time() < F.lit(FIRST_SCORED)).dropDuplicates(["id"])
+    model = fit_motion_model(earlier)
+    base = work_dir(spark, "activity_motion")
+    for _ in range(2):
+        arriving = _events(spark, root).where(event_time() >= F.lit(FIRST_SCORED))
+        drain_to_files(label_motion(arriving, model), f"{base}/table", f"{base}/_checkpoint")
+    return spark.read.parquet(f"{base}/table").dropDuplicates(["id"])

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tributary.operators import governance as gov
 from tributary.operators import ordered
 from tributary.operators.merge import unique_by_key
+from tributary.operators.policies import MaskRule, Policy, RowRule, access_review, define, view_for
 from tributary.session import materialize, work_dir
 from tributary.sources.tables import table
 
@@ -21,24 +22,36 @@ def _staff(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "employees")
 
 
-def employees_row_filter(spark: SparkSession, root: str) -> DataFrame:
-    """Non-members of the admin group see only engineers and analysts, through a view."""
+STAFF_ROWS = RowRule("staff_rows", {"role": "STRING"}, f"array_contains(`groups`, '{ADMINS}') OR role IN ('engineer', 'analyst')")
+HASHED = MaskRule("staff_hashed", f"NOT array_contains(`groups`, '{ADMINS}')", "md5(value)")
+REDACTED = MaskRule("staff_redacted", f"NOT array_contains(`groups`, '{ADMINS}')", "'[REDACTED]'")
+STAFF_POLICY = Policy(STAFF_ROWS, {"ssn": HASHED, "email": REDACTED, "salary": REDACTED})
+
 
-    def policy(r: gov.Reader):
-        return r.is_member(ADMINS) | F.col("role").isin("engineer", "analyst")
+def _view(spark: SparkSession, root: str, name: str, policy: Policy) -> DataFrame:
+    """The staff table as an outsider may see it, registered as temporary view ``name``."""
+    define(spark, policy.rules())
+    view_for(_staff(spark, root), policy, sorted(OUTSIDER.groups)).createOrReplaceTempView(name)
+    return spark.table(name)
 
-    return gov.secure_view(spark, _staff(spark, root), "employees_for_reader", OUTSIDER, row_filter=policy)
+
+def employees_row_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Non-members of the admin group see only engineers and analysts, through a view."""
+    return _view(spark, root, "employees_for_reader", Policy(STAFF_ROWS))
 
 
 def employees_mask_hash(spark: SparkSession, root: str) -> DataFrame:
-    staff = _staff(spark, root)
-    return gov.secure_view(spark, staff, "employees_ssn_masked", OUTSIDER, masks={"ssn": gov.hash_mask(ADMINS)})
+    return _view(spark, root, "employees_ssn_masked", Policy(masks={"ssn": HASHED}))
 
 
 def employees_mask_redact(spark: SparkSession, root: str) -> DataFrame:
-    staff = _staff(spark, root)
-    masks = {"email": gov.redact_mask(ADMINS), "salary": gov.redact_mask(ADMINS)}
-    return gov.secure_view(spark, staff, "employees_redacted", OUTSIDER, masks=masks)
+    return _view(spark, root, "employees_redacted", Policy(masks={"email": REDACTED, "salary": REDACTED}))
+
+
+def employees_access_review(spark: SparkSession, root: str) -> DataFrame:
+    """What members of the admin group and all others see of each staff column, under all policies together."""
+    define(spark, STAFF_POLICY.rules())
+    return access_review(_staff(spark, root), STAFF_POLICY, {ADMINS: [ADMINS], "other": []})
 
 
 def employees_mask_by_tag(spark: SparkSession, root: str) -> DataFrame:
@@ -202,9 +215,6 @@ def employees_schema_conform(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
-_COLS = ["id", "first_name", "middle_name", "last_name", "gender", "birth_date", "ssn", "salary", "email",
-         "country", "city", "zip_code", "role", "level"]
-
 EMPLOYEES_ROW_FILTER_SQL = "SELECT * FROM employees WHERE role IN ('engineer', 'analyst')"
 EMPLOYEES_MASK_HASH_SQL = "SELECT * REPLACE (md5(ssn) AS ssn) FROM employees"
 EMPLOYEES_MASK_REDACT_SQL = """
@@ -244,3 +254,14 @@ SELECT id, first_name, middle_name, last_name, email, gender, birth_date, NULL::
 EMPLOYEES_SCHEMA_CONFORM_SQL = """
 SELECT * FROM (VALUES ('level', 'extra'), ('email', 'case'), ('salary', 'type')) t(column_name, problem)
 """
+
+_STAFF_COLUMNS = ["id", "first_name", "middle_name", "last_name", "gender", "birth_date", "ssn", "salary", "email", "country", "city", "zip_code", "role", "level"]
+EMPLOYEES_ACCESS_REVIEW_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{reader}' AS reader, '{c}' AS column_name, count(*) AS rows_visible, {"0" if masked else f"count({c})"} AS clear, {f"count({c})" if masked else "0"} AS masked,
+       count(*) - count({c}) AS "empty"
+FROM employees WHERE {condition}"""
+    for reader, condition in [("hr_admin", "true"), ("other", "role IN ('engineer', 'analyst')")]
+    for c in _STAFF_COLUMNS
+    for masked in [reader == "other" and c in ("ssn", "email", "salary")]
+)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tributary.operators.quality import expect_drop, expect_warn
 from tributary.operators.catalog import CatalogTable
 from tributary.session import materialize, work_dir
+from tributary.sources.documents import load_documents, read_documents
 from tributary.sources.tables import table
 
 # Highest-spending customers after a date, as plain SQL over the two tables.
@@ -210,3 +211,56 @@ def retail_order_archive(spark: SparkSession, root: str) -> DataFrame:
         counts = some_lines.groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(F.count(F.lit(1)).alias("lines"))
         found.append(some_orders.join(counts, "o_orderkey", "left").select("o_orderkey", "archived_by", "o_totalprice", F.coalesce("lines", F.lit(0).cast("long")).alias("lines")))
     return found[0].unionByName(found[1])
+
+
+# ---------------------------------------------------------------- order documents
+
+
+def order_lines(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """One row per line of each order document, with its order's fields; an order without lines gives one row without line values. Fields a document lacks are NULL."""
+    return spark.sql(
+        """
+        SELECT try_variant_get(document, '$.o_orderkey', 'bigint') AS o_orderkey, try_variant_get(document, '$.o_custkey', 'bigint') AS o_custkey,
+               try_variant_get(document, '$.o_orderstatus', 'string') AS o_orderstatus, try_variant_get(line.value, '$.l_partkey', 'bigint') AS l_partkey,
+               try_variant_get(line.value, '$.l_quantity', 'double') AS l_quantity, try_variant_get(line.value, '$.l_extendedprice', 'double') AS l_extendedprice
+        FROM {documents}, LATERAL variant_explode_outer(try_variant_get(document, '$.lines', 'variant')) AS line
+        """,
+        documents=documents,
+    )
+
+
+def load_order_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Load the JSON order documents of files under ``source`` whole, then write the table of their lines."""
+    base = work_dir(spark, "order_documents")
+    load_documents(spark, source, f"{base}/documents", f"{base}/_checkpoint")
+    return materialize(spark, order_lines(spark, read_documents(spark, f"{base}/documents")), "order_lines")
+
+
+# ---------------------------------------------------------------- retention
+
+RETAIL_CUSTOMER_COHORTS_SQL = """
+WITH m AS (SELECT o_custkey, date_trunc('month', o_orderdate) AS month, o_totalprice FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL),
+c AS (SELECT *, min(month) OVER (PARTITION BY o_custkey) AS cohort FROM m),
+s AS (SELECT cohort, count(DISTINCT o_custkey) AS cohort_size FROM c GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort, CAST(datediff('month', cohort, month) AS INTEGER) AS months_since, cohort_size, count(DISTINCT o_custkey) AS customers, sum(o_totalprice) AS revenue
+FROM c JOIN s USING (cohort) GROUP BY ALL
+"""
+
+
+def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """Of the customers who first ordered in a month, how many order again in each later month, and for how much.
+
+    Orders are summed per customer and month first, so even a customer with most orders is a few rows.
+    """
+    placed = orders.where("o_custkey IS NOT NULL AND o_orderdate IS NOT NULL")
+    month = (F.year("o_orderdate") * 12 + F.month("o_orderdate") - 1).alias("month")
+    monthly = placed.groupBy("o_custkey", month).agg(F.sum("o_totalprice").alias("revenue"))
+    joined = monthly.withColumn("first", F.min("month").over(Window.partitionBy("o_custkey")))
+    cells = joined.groupBy("first", (F.col("month") - F.col("first")).alias("months_since")).agg(F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("revenue"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("first"))
+    cohort = F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1))
+    return cells.select(cohort.alias("cohort"), "months_since", size.alias("cohort_size"), "customers", "revenue")
+
+
+def retail_customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return customer_cohorts(table(spark, root, "orders"))

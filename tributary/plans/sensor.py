@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.operators import ordered
 from tributary.operators.append_only import append_new
 from tributary.operators.gaps import fill_from_neighbours
 from tributary.operators.merge import unique_by_key, upsert
@@ -162,3 +163,39 @@ def sensor_append_only_load(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "sensor_append_only")
     history.write.parquet(path)
     return append_new(spark, path, backfill, ["id"], work_dir(spark, "sensor_quarantine")).select("id", "outcome")
+
+
+# ---------------------------------------------------------------- outages
+
+SENSOR_DOWNTIME_SQL = f"""
+WITH m AS ({SENSOR_BACKFILL_MERGE_SQL.strip().rstrip(";")}),
+r AS (SELECT id, device_id, reading_time, device_operational_status = 'FAILURE' AS failing FROM m
+      WHERE reading_1 IS DISTINCT FROM 999.99 AND reading_time IS NOT NULL AND device_operational_status IS NOT NULL),
+n AS (SELECT *, row_number() OVER d - row_number() OVER f AS run, lead(reading_time) OVER d AS next_time FROM r
+      WINDOW d AS (PARTITION BY device_id ORDER BY reading_time, id), f AS (PARTITION BY device_id, failing ORDER BY reading_time, id))
+SELECT arg_min(id, (reading_time, id)) AS first_id, device_id, min(reading_time) AS failed_from, max(struct_pack(t := reading_time, i := id, n := next_time)).n AS back_at, count(*) AS readings
+FROM n WHERE failing GROUP BY device_id, run
+"""
+
+
+def outages(readings: DataFrame) -> DataFrame:
+    """Each longest run of a device's ``FAILURE`` readings: its first reading, when the device was back (NULL if it never was) and the number of readings in the run.
+
+    Only readings at which a device fails or recovers are kept after the first pass; the number of readings in between follows from their positions.
+    """
+    known = readings.where("reading_time IS NOT NULL AND device_operational_status IS NOT NULL")
+    rows = known.select("id", "device_id", "reading_time", (F.col("device_operational_status") == "FAILURE").alias("failing"))
+    order = ["reading_time", "id"]
+    placed = ordered.in_sequence(rows, ["device_id"], order, ["failing"])
+    turns = placed.where(F.col("failing") != F.coalesce("previous.failing", F.lit(False)))
+    turns = turns.select("id", "device_id", "reading_time", "failing", F.col("position").alias("place"), F.col("length").alias("readings"))
+    found = ordered.in_sequence(turns, ["device_id"], order, ["reading_time", "place"]).where("failing")
+    return found.select(
+        F.col("id").alias("first_id"), "device_id", F.col("reading_time").alias("failed_from"), F.col("following.reading_time").alias("back_at"),
+        (F.coalesce("following.place", F.col("readings") + 1) - F.col("place")).alias("readings"),
+    )
+
+
+def sensor_downtime(spark: SparkSession, root: str) -> DataFrame:
+    """Every outage of every device, from the merged readings without garbled ones."""
+    return outages(drop_garbled(silver_of(spark, root)))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tributary.operators import ordered
 from tributary.operators.nested import FORBIDDEN, NameCollision, clean_names, depth, flattened, storable, type_of
 from tributary.session import materialize, work_dir
 from tributary.sources.tables import table
@@ -573,3 +574,39 @@ def attributes(spark: SparkSession, records: DataFrame) -> DataFrame:
 
 def workspace_attributes(spark: SparkSession, root: str) -> DataFrame:
     return attributes(spark, _records(spark, root))
+
+
+# ---------------------------------------------------------------- busiest moment of a day
+
+WORKSPACE_DAILY_PEAK_SQL = f"""
+WITH r AS (SELECT CAST({_s("start_time")} AS BIGINT) AS a, CAST({_s("start_time")} AS BIGINT) + CAST({_s("execution_duration")} AS BIGINT) AS b FROM {_res("jobs/runs/list")}),
+v AS (SELECT a, b FROM r WHERE b > a),
+t AS (SELECT a AS t FROM v UNION SELECT unnest(generate_series((a // 86400000 + 1) * 86400000, b - 1, 86400000)) FROM v),
+c AS (SELECT t, count(*) AS n FROM t JOIN v ON a <= t AND t < b GROUP BY t)
+SELECT CAST(epoch_ms(t // 86400000 * 86400000) AS DATE) AS day, max(n) AS peak_runs, epoch_ms(arg_min(t, (-n, t))) AS peak_at FROM c GROUP BY day
+"""
+RUN_TIMES = T.StructType([T.StructField("start_time", T.LongType()), T.StructField("execution_duration", T.LongType())])
+
+
+def daily_peaks(spans: DataFrame) -> DataFrame:
+    """Per UTC day, the greatest number of spans in progress at once and the first instant with it; ``spans`` has ``start`` (inclusive) and ``end`` in epoch milliseconds.
+
+    The number changes only where a span starts or ends. Midnights within a span are added as instants without a change, so that a day begins with what the day before left running.
+    """
+    day_ms = 86_400_000
+    spans = spans.where(F.col("end") > F.col("start"))
+    midnight = (F.floor(F.col("start") / day_ms) + 1) * day_ms
+    midnights = F.when(midnight < F.col("end"), F.sequence(midnight, F.col("end") - 1, F.lit(day_ms).cast("bigint"))).otherwise(F.array().cast("array<bigint>"))
+    change = lambda at, by: F.struct(at.alias("at"), F.lit(by).cast("bigint").alias("change"))
+    changes = F.concat(F.array(change(F.col("start"), 1), change(F.col("end"), -1)), F.transform(midnights, lambda at: change(at, 0)))
+    instants = spans.select(F.inline(changes)).groupBy(F.lit(0).alias("all"), "at").agg(F.sum("change").alias("change"))
+    running = ordered.running_totals(instants, ["all"], "at", ["change"]).where("cum_change > 0")
+    best = F.max(F.struct(F.col("cum_change").alias("runs"), (-F.col("at")).alias("before")))
+    found = running.groupBy(F.floor(F.col("at") / day_ms).cast("int").alias("day")).agg(best.alias("best"))
+    return found.select(F.date_from_unix_date("day").alias("day"), F.col("best.runs").alias("peak_runs"), F.timestamp_millis(-F.col("best.before")).alias("peak_at"))
+
+
+def workspace_daily_peak(spark: SparkSession, root: str) -> DataFrame:
+    """For every day, how many job runs were in progress at the busiest moment, and when that was."""
+    runs = resources(_records(spark, root), "jobs/runs/list", RUN_TIMES)
+    return daily_peaks(runs.select(F.col("start_time").alias("start"), (F.col("start_time") + F.col("execution_duration")).alias("end")))
