@@ -564,3 +564,33 @@ def taxi_widen_types(spark: SparkSession, root: str) -> DataFrame:
     trips = _trips(spark, root)
     materialize(spark, widen(trips, TYPE_CHANGES), "taxi_widened")
     return widening_report(trips, TYPE_CHANGES)
+
+
+# ---------------------------------------------------------------- demand forecast
+
+
+def forecast_demand(trips: DataFrame, start: dt.date, days: int = 7, half_life: float = 28.0) -> DataFrame:
+    """Expected pickups per zip on each of ``days`` days from ``start`` on, from the trips before it.
+
+    A zip's daily mean, in which a day counts half as much as one ``half_life`` days later, times how busy that weekday is over all zips. Days without a trip count as 0.
+    """
+    first = F.lit(start)
+    counts = trips.groupBy("pickup_zip", F.to_date("tpep_pickup_datetime").alias("day")).agg(F.count(F.lit(1)).alias("trips")).where(F.col("day") < first)
+    weight = F.pow(F.lit(0.5), F.date_diff(first, "day") / half_life)
+    calendar = counts.agg(F.min("day").alias("oldest")).where("oldest IS NOT NULL").select(F.explode(F.sequence("oldest", F.date_sub(first, 1))).alias("day"))
+    daily = calendar.join(counts.groupBy("day").agg(F.sum("trips").alias("trips")), "day", "left")
+    weekdays = daily.groupBy(F.weekday("day").alias("weekday")).agg(F.sum(weight).alias("weight"), F.sum(weight * F.coalesce("trips", F.lit(0))).alias("trips"))
+    week = weekdays.agg(F.sum("weight").alias("weight"), F.sum("trips").alias("trips"), F.map_from_entries(F.collect_list(F.struct("weekday", F.col("trips") / F.col("weight")))).alias("mean"))
+    week = week.select(F.struct("*")).scalar()  # one row with seven means
+    zips = counts.groupBy("pickup_zip").agg(F.sum(weight * F.col("trips")).alias("trips")).withColumn("week", week)
+    ahead = zips.select("*", F.explode(F.sequence(first, F.date_add(first, days - 1))).alias("day"))
+    mean = F.col("week.trips") / F.col("week.weight")
+    busy = F.coalesce(F.try_element_at("week.mean", F.weekday("day")) / mean, F.lit(1.0))
+    return ahead.select("pickup_zip", "day", (F.col("trips") / F.col("week.weight") * busy).alias("trips_forecast"))
+
+
+def taxi_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Pickups per zip and day in the last week of February 2024, from the trips before it."""
+    start = dt.date(2024, 2, 23)
+    trips = table(spark, root, "taxi_trips").where(F.col("tpep_pickup_datetime") < F.lit(start).cast("timestamp"))
+    return forecast_demand(trips.select("trip_id", "pickup_zip", "tpep_pickup_datetime").dropDuplicates(["trip_id"]), start)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +17,7 @@ from tributary.operators.merge import When, merge, src
 from tributary.session import materialize, work_dir
 from tributary.sources.tables import table, table_path
 from tributary.streaming.files import drain_foreach_batch, drain_to_files, file_stream
+from tributary.streaming.keyed import KeyedTable
 
 KEYS = ["site_id"]
 SITE_COLS = ["site_id", "country", "num_vaccinated", "available_doses"]
@@ -261,3 +262,73 @@ FROM n WHERE _change_type <> 'delete'
 def vaccination_validity(spark: SparkSession, root: str) -> DataFrame:
     """Every state a site ever had, with the versions and times between which it held."""
     return ch.validity(_log(spark, root), KEYS).select(*SITE_COLS, "from_version", "to_version", "valid_from", "valid_to")
+
+
+# ---------------------------------------------------------------- totals per country and version
+
+VACCINATION_COUNTRY_TREND_SQL = """
+WITH v AS (SELECT *, lag(v) OVER (ORDER BY v) AS before FROM (SELECT _commit_version AS v, max(_commit_timestamp) AS ts FROM vaccination_changes GROUP BY v)),
+s AS (SELECT v, arg_max(struct_pack(t := _change_type, c := country, n := num_vaccinated), _commit_version) AS s
+      FROM v JOIN vaccination_changes ON _commit_version <= v AND _change_type <> 'update_preimage' GROUP BY v, site_id),
+c AS (SELECT v, s.c AS country, count(*) AS sites, CAST(sum(s.n) AS BIGINT) AS n FROM s WHERE s.t <> 'delete' GROUP BY v, s.c)
+SELECT c.v AS _commit_version, c.country, v.ts AS _commit_timestamp, c.sites, c.n AS num_vaccinated, c.n - COALESCE(b.n, 0) AS newly_vaccinated
+FROM c JOIN v USING (v) LEFT JOIN c AS b ON b.v = v.before AND b.country IS NOT DISTINCT FROM c.country
+"""
+
+
+def extend_country_trend(spark: SparkSession, log: DataFrame, path: str) -> None:
+    """Add the totals per country of each version newer than the last one seen to the table ``<path>/trend``. Earlier rows stay as they are.
+
+    ``<path>/sites`` keeps each site's current country and number, so only new changes are read. It is brought up to date last: a run that stopped before is
+    repeated as a whole and writes the same rows again.
+    """
+    sites = KeyedTable(spark, f"{path}/sites", KEYS)
+    seen, known = sites.latest_batch(), sites.read()
+    new = log if seen is None else log.where(F.col(ch.CV) > seen)
+    newest = new.agg(F.max(ch.CV)).first()[0]
+    if newest is None:
+        return
+    changes = new.where(F.col(ch.CT) != "update_preimage").select(*KEYS, ch.CV, (F.col(ch.CT) != "delete").alias("listed"), "country", "num_vaccinated")
+    states = changes
+    if known is not None:
+        before = known.drop("listed").join(changes.select(*KEYS).distinct(), KEYS, "left_semi")
+        states = changes.unionByName(before.withColumns({ch.CV: F.lit(seen), "listed": F.lit(True)}))
+    site = F.struct("listed", "country", "num_vaccinated")
+    moves = states.select(ch.CV, site.alias("now"), F.lag(site).over(Window.partitionBy(*KEYS).orderBy(ch.CV)).alias("old"))
+    if seen is not None:
+        moves = moves.where(F.col(ch.CV) > seen)
+    step = lambda side, sign: F.struct(F.col(f"{side}.country").alias("country"), F.when(F.col(f"{side}.listed"), F.lit(sign)).alias("sites"), (F.col(f"{side}.num_vaccinated") * sign).alias("n"))
+    steps = moves.select(ch.CV, F.inline(F.array(step("now", 1), step("old", -1)))).where("sites IS NOT NULL")
+    if seen is not None:
+        last = spark.read.parquet(f"{path}/trend").where(F.col(ch.CV) == seen)
+        steps = steps.unionByName(last.select(ch.CV, "country", "sites", F.col("num_vaccinated").alias("n")))
+    # One row per country and version that changed it; the versions in between repeat the totals.
+    ordered = Window.partitionBy("country").orderBy(ch.CV)
+    changed = steps.groupBy("country", ch.CV).agg(F.sum("sites").alias("sites"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+    totals = changed.select("country", F.col(ch.CV).alias("since"), F.sum("sites").over(ordered).alias("sites"), F.sum("n").over(ordered).alias("num_vaccinated"))
+    by_time = Window.partitionBy("country").orderBy("since")
+    totals = totals.withColumns({"until": F.lead("since").over(by_time), "before": F.coalesce(F.lag("num_vaccinated").over(by_time), F.lit(0))})
+    commits = ch.version_timestamps(new).agg(F.collect_list(F.struct(ch.CV, ch.TS)).alias("commits")).scalar()  # one entry per new version
+    held = F.filter("commits", lambda c: (c[ch.CV] >= F.col("since")) & (F.col("until").isNull() | (c[ch.CV] < F.col("until"))))
+    rows = totals.where("sites > 0").withColumn("commits", commits).select("*", F.inline(held))
+    newly = F.when(F.col(ch.CV) == F.col("since"), F.col("num_vaccinated") - F.col("before")).otherwise(F.lit(0))
+    rows = rows.select(ch.CV, "country", ch.TS, "sites", "num_vaccinated", newly.cast("bigint").alias("newly_vaccinated"))
+    rows.write.mode("overwrite").parquet(f"{path}/trend/_through={newest}")
+    latest = changes.groupBy(*KEYS).agg(F.max_by(site, ch.CV).alias("site")).select(*KEYS, "site.*")
+
+    def replace(both: DataFrame) -> DataFrame:
+        kept = both.groupBy(*KEYS).agg(F.max_by(site, "_new").alias("site")).select(*KEYS, "site.*")
+        return kept.where("listed")
+
+    sites.apply(latest, newest, replace)
+
+
+def country_trend(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(f"{path}/trend").drop("_through")
+
+
+def vaccination_country_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Sites and vaccinations per country at every version, kept current from the change feed."""
+    path = work_dir(spark, "vaccination_trend")
+    extend_country_trend(spark, _log(spark, root), path)
+    return country_trend(spark, path)
