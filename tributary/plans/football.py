@@ -334,3 +334,13 @@ def league_table(lines: DataFrame) -> DataFrame:
 
 def match_league_table(spark: SparkSession, root: str) -> DataFrame:
     return league_table(table(spark, root, "match_results"))
+
+
+# ---------------------------------------------------------------- reference SQL of the bronze tables
+
+MATCH_BRONZE_STREAM_SQL = """
+SELECT source_file[:5] AS decade, source_file, line_no, TRY_CAST(CASE WHEN regexp_full_match(trim(round), '[+-]?[0-9]+') THEN trim(round) END AS INTEGER) AS round,
+       match_date, team_1, ft, team_2,
+       CASE WHEN NOT regexp_full_match(trim(round), '[+-]?[0-9]+') THEN CAST(json_object('round', round) AS VARCHAR) END AS _rescued_data
+FROM match_results WHERE source_file[:6] IN ('2000s/', '2010s/')
+"""

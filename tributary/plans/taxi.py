@@ -594,3 +594,24 @@ def taxi_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     start = dt.date(2024, 2, 23)
     trips = table(spark, root, "taxi_trips").where(F.col("tpep_pickup_datetime") < F.lit(start).cast("timestamp"))
     return forecast_demand(trips.select("trip_id", "pickup_zip", "tpep_pickup_datetime").dropDuplicates(["trip_id"]), start)
+
+
+# ---------------------------------------------------------------- reference SQL of merged features and the error monitor
+
+TAXI_FEATURE_TABLE_MERGE_SQL = """
+WITH w AS (SELECT pickup_zip AS zip, fare_amount, tpep_pickup_datetime >= TIMESTAMPTZ '2024-02-01 00:00:00+00' AS later,
+                  time_bucket(INTERVAL 15 MINUTE, tpep_pickup_datetime) + to_minutes(15 * (k + 1)) AS ts FROM taxi_trips, range(4) r(k)),
+f AS (SELECT zip, ts, later, CAST(avg(fare_amount) AS FLOAT) AS mean_fare_window_1h_pickup_zip, CAST(count(*) AS INTEGER) AS count_trips_window_1h_pickup_zip,
+             CAST(max(fare_amount) FILTER (WHERE later) AS FLOAT) AS max_fare_window_1h_pickup_zip FROM w GROUP BY ALL)
+SELECT * EXCLUDE (later) FROM f QUALIFY row_number() OVER (PARTITION BY zip, ts ORDER BY later DESC) = 1
+"""
+
+TAXI_REGRESSION_MONITOR_SQL = f"""
+WITH s AS (SELECT time_bucket(INTERVAL 1 DAY, t.tpep_pickup_datetime) AS window_start, s.prediction AS p, s.fare_amount AS y
+           FROM ({_SCORED_SQL}) AS s JOIN (SELECT DISTINCT trip_id, tpep_pickup_datetime FROM taxi_trips) AS t USING (trip_id)),
+m AS (SELECT *, avg(y) OVER (PARTITION BY window_start) AS mu FROM s)
+SELECT window_start, window_start + INTERVAL 1 DAY AS window_end, 'fare_v1' AS model_id, count(*) AS count, avg(abs(p - y)) AS mae, avg((p - y) ** 2) AS mse,
+       sqrt(avg((p - y) ** 2)) AS rmse, avg(abs(p - y) / abs(y)) FILTER (WHERE y <> 0) AS mape,
+       CASE WHEN sum((y - mu) ** 2) <> 0 THEN 1 - sum((p - y) ** 2) / sum((y - mu) ** 2) END AS r2
+FROM m GROUP BY window_start
+"""

@@ -332,3 +332,23 @@ def vaccination_country_trend(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "vaccination_trend")
     extend_country_trend(spark, _log(spark, root), path)
     return country_trend(spark, path)
+
+
+# ---------------------------------------------------------------- reference SQL of snapshots and the gold table
+
+
+def _snapshot_sql(until: str) -> str:
+    return f"""
+SELECT site_id, s.country AS country, s.num_vaccinated AS num_vaccinated, s.available_doses AS available_doses
+FROM (SELECT site_id, arg_max(vaccination_changes, _commit_version) AS s FROM vaccination_changes WHERE _change_type <> 'update_preimage' AND {until} GROUP BY site_id)
+WHERE s._change_type <> 'delete'
+"""
+
+
+VACCINATION_SNAPSHOT_TIME_SQL = _snapshot_sql(
+    "_commit_version <= (SELECT max(_commit_version) FROM vaccination_changes WHERE _commit_timestamp <= TIMESTAMPTZ '2024-01-08 12:00:00+00')"
+)
+VACCINATION_SNAPSHOT_COPY_SQL = _snapshot_sql("_commit_version <= 8")
+VACCINATION_GOLD_APPLY_SQL = f"""
+SELECT site_id, country, CAST(num_vaccinated AS DOUBLE) / CASE WHEN available_doses <> 0 THEN available_doses END AS vaccination_rate FROM ({_snapshot_sql("true")})
+"""

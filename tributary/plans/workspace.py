@@ -610,3 +610,25 @@ def workspace_daily_peak(spark: SparkSession, root: str) -> DataFrame:
     """For every day, how many job runs were in progress at the busiest moment, and when that was."""
     runs = resources(_records(spark, root), "jobs/runs/list", RUN_TIMES)
     return daily_peaks(runs.select(F.col("start_time").alias("start"), (F.col("start_time") + F.col("execution_duration")).alias("end")))
+
+
+# ---------------------------------------------------------------- reference SQL of capacity and policies
+
+WORKSPACE_CAPACITY_REPORT_SQL = f"""
+WITH p AS (SELECT r, {_s("instance_pool_id")} AS id FROM {_res("instance-pools/list")}),
+w AS (SELECT r, {_s("id")} AS id, CAST({_s("min_num_clusters")} AS BIGINT) AS low, CAST({_s("max_num_clusters")} AS BIGINT) AS high FROM {_res("sql/warehouses")})
+SELECT 'pool' AS resource_type, id AS resource_id, 'idle_instances' AS finding, {_s("min_idle_instances")} AS detail FROM p WHERE CAST({_s("min_idle_instances")} AS BIGINT) > 0
+UNION ALL SELECT 'pool', id, 'no_idle_timeout', NULL FROM p WHERE CAST({_s("idle_instance_autotermination_minutes")} AS BIGINT) = 0
+UNION ALL SELECT 'pool', id, 'preloaded_version', unnest(CAST(json_extract(r, '$.preloaded_spark_versions') AS VARCHAR[])) FROM p
+UNION ALL SELECT 'warehouse', id, 'running', NULL FROM w WHERE {_s("state")} = 'RUNNING'
+UNION ALL SELECT 'warehouse', id, 'no_auto_stop', NULL FROM w WHERE CAST({_s("auto_stop_mins")} AS BIGINT) = 0
+UNION ALL SELECT 'warehouse', id, 'scales', low || '-' || high FROM w WHERE high > low
+"""
+
+WORKSPACE_POLICY_REPORT_SQL = f"""
+WITH p AS (SELECT {_s("policy_id")} AS policy_id, {_s("name")} AS name, {_s("definition")} AS d FROM {_res("policies/clusters/list")}),
+v AS (SELECT policy_id, name, CASE WHEN json_valid(d) THEN d END AS d FROM p)
+SELECT policy_id, name, TRY_CAST(COALESCE(json_extract_string(d, '$.autotermination_minutes.value'), json_extract_string(d, '$.autotermination_minutes')) AS INTEGER) AS autotermination_minutes,
+       COALESCE(list_sort(list_distinct(list_transform(list_filter(json_keys(d), lambda k: starts_with(k, 'custom_tags.')), lambda k: k[13:]))), []) AS tag_names
+FROM v
+"""
