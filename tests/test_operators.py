@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tributary.operators.features import asof_join
 from tributary.operators.gaps import fill_from_neighbours
 from tributary.operators.merge import MergeConflict, When, latest_per_key, merge, src, unique_by_key
+from tributary.plans import taxi
+from tributary.sources.tables import table
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -115,3 +117,11 @@ def test_source_preparation(spark):
         latest_per_key(clash, ["k"], "t")
     with pytest.raises(MergeConflict):
         unique_by_key(clash, ["k"])
+
+
+def test_sample_of_january_is_reproducible(spark, sf):
+    rows = table(spark, sf, "taxi_trips").where("tpep_pickup_datetime >= '2024-01-01' AND tpep_pickup_datetime < '2024-02-01'")
+    total, drawn = rows.count(), taxi.taxi_sample(spark, sf)
+    assert abs(drawn.count() - 0.1 * total) <= 3 * (0.09 * total) ** 0.5 + 1
+    assert drawn.exceptAll(rows).count() == 0
+    assert drawn.exceptAll(taxi.taxi_sample(spark, sf)).count() == 0
