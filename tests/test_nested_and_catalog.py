@@ -55,6 +55,18 @@ def test_records_of_new_shapes_need_no_change(spark):
         workspace.attributes(spark, spark.createDataFrame([(1, "clusters/list", json.dumps(page))], records.schema))
 
 
+def test_no_task_opens_more_values_when_there_are_more_resources(spark, monkeypatch):
+    setting = F.struct(*[(F.col("id") % (7 + i)).alias(f"setting {i}") for i in range(40)])
+    resource = F.struct(F.col("id").cast("string").alias("cluster_id"), setting.alias("settings"))
+    pages = spark.range(30_000).groupBy(F.expr("id div 100").alias("record_id")).agg(F.to_json(F.struct(F.collect_list(resource).alias("clusters"))).alias("payload"))
+    opened, flattened = [], workspace.flattened
+    monkeypatch.setattr(workspace, "flattened", lambda rows, *others: opened.append(rows) or flattened(rows, *others))
+    found = workspace.attributes(spark, pages.withColumn("endpoint", F.lit("clusters/list")))
+    text = [r[1] for r in opened[0].groupBy(F.spark_partition_id()).agg(F.sum(F.length(F.to_json("record")))).collect()]
+    assert sum(text) > 15_000_000 and max(text) < 5_000_000
+    assert found.count() == 30_000 * 41
+
+
 def test_a_table_is_appended_overwritten_and_replaced(spark):
     table = CatalogTable.create(spark, "t", spark.createDataFrame([(1, "a")], "k int, v string"))
     table.append(spark.createDataFrame([("b", 2)], "v string, k int"))

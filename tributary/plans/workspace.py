@@ -547,6 +547,9 @@ def workspace_library_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- every setting
 
+#: Characters of JSON text whose values one task opens; as rows, each with its path, they take many times that in memory.
+TEXT_PER_TASK = 4_000_000
+
 
 def store_nested(spark: SparkSession, variants: DataFrame, shapes: dict[str, T.DataType]) -> str:
     """Store the resources of each endpoint as a nested table of its own, with clean field names at every depth; names that collide are refused. Returns the folder."""
@@ -559,14 +562,18 @@ def store_nested(spark: SparkSession, variants: DataFrame, shapes: dict[str, T.D
 
 
 def attributes(spark: SparkSession, records: DataFrame) -> DataFrame:
-    """Every value in every resource, by its path. No field is named here, so new ones need no change."""
+    """Every value in every resource, by its path. No field is named here, so new ones need no change.
+
+    The stored resources are dealt evenly to as many tasks as their text asks for: a small compressed file can hold millions of values, too many for one task.
+    """
     listed = elements(records).select("endpoint", "resource_id", "element").distinct()
-    parsed = listed.select("endpoint", "resource_id", F.parse_json("element").alias("record"))
+    parsed = listed.select("endpoint", "resource_id", F.parse_json("element").alias("record"), F.length("element").alias("size"))
     variants = materialize(spark, parsed, "workspace_records", partition_by=["endpoint"])
-    found = variants.groupBy("endpoint").agg(F.schema_of_variant_agg("record").alias("shape")).collect()  # one row per endpoint
+    found = variants.groupBy("endpoint").agg(F.schema_of_variant_agg("record").alias("shape"), F.sum("size").alias("size")).collect()  # one row per endpoint
     shapes = {r["endpoint"]: type_of(r["shape"]) for r in found}
     store_nested(spark, variants, shapes)
-    values = flattened(variants, ["endpoint", "resource_id"], "record", max(map(depth, shapes.values()), default=0))
+    dealt = variants.repartition(1 + sum(r["size"] for r in found) // TEXT_PER_TASK, F.rand(seed=0))
+    values = flattened(dealt, ["endpoint", "resource_id"], "record", max(map(depth, shapes.values()), default=0))
     kind, text = F.schema_of_variant("value"), F.try_variant_get("value", "$", "string")
     number = F.when(~kind.isin("STRING", "BOOLEAN", "VOID"), F.try_variant_get("value", "$", "double"))
     return values.select("endpoint", "resource_id", "path", F.when(kind.isin("STRING", "BOOLEAN"), text).alias("text_value"), number.alias("number_value")).distinct()
