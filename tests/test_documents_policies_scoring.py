@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -33,6 +34,45 @@ def test_documents_load_once_and_keep_unread_fields(spark, tmp_path):
     assert [r[0].strip() for r in spark.read.parquet(target).where("document IS NULL").select("unreadable").collect()] == ['{"o_orderkey":']
 
 
+# Made up for the test: documents of odd shapes.
+ODD_DOCUMENTS = """\
+{"o_orderkey": 1, "o_custkey": null, "o_orderstatus": 5, "lines": null}
+{"o_orderkey": 1, "o_custkey": "12", "o_orderstatus": null, "lines": 3}
+{"o_orderkey": "x", "o_custkey": 1.5, "o_orderstatus": {"a": 1}, "lines": [null, 7, {"l_partkey": "y", "l_quantity": "2.5"}, {}]}
+{"o_orderkey": null, "lines": {"first": {"l_partkey": 1, "l_extendedprice": null}, "second": [2]}}
+{"o_orderkey": 1, "lines": [{"l_partkey": 4}, {"l_partkey": 4}]}
+[{"o_orderkey": 6}]
+null
+{}
+"""
+
+
+def test_lines_of_odd_documents(spark, tmp_path):
+    os.mkdir(tmp_path / "files")
+    (tmp_path / "files" / "a.json").write_text(ODD_DOCUMENTS)
+    load_documents(spark, *(str(tmp_path / n) for n in ("files", "table", "progress")))
+    got = Counter(map(tuple, order_lines(spark, read_documents(spark, str(tmp_path / "table"))).collect()))
+    nothing = (None, None, None)
+    assert got == Counter(
+        {
+            (1, None, "5", *nothing): 1,
+            (1, 12, None, *nothing): 1,
+            (None, 1, '{"a":1}', *nothing): 3,
+            (None, 1, '{"a":1}', None, 2.5, None): 1,
+            (*nothing, 1, None, None): 1,
+            (*nothing, *nothing): 4,  # of a list, a null and an object without fields, and a line that is a list
+            (1, None, None, 4, None, None): 2,
+        }
+    )
+
+
+def test_order_fields_are_taken_once_per_document(spark):
+    documents = spark.range(3).selectExpr("parse_json(cast(id AS string)) AS document")
+    plan = order_lines(spark, documents)._jdf.queryExecution().optimizedPlan().toString()
+    opened = [step for step in plan.splitlines() if "Generate variant_explode" in step]
+    assert len(opened) == 1 and "document" not in opened[0]
+
+
 ROWS = RowRule("test_rows", {"area": "STRING"}, "array_contains(`groups`, 'all') OR area = 'north'")
 MASK = MaskRule("test_mask", "NOT array_contains(`groups`, 'all')", "concat(left(value, 1), '*')")
 POLICY = Policy(ROWS, {"pay": MASK, "name": MASK})

ingest_order_documents: take an order's fields out once per document

Symptom: Opening the lines of stored order documents was the most expensive step; it searched the whole document again for the order's three fields at every line.
Evidence: Of 9.4 CPU seconds for 150,000 documents with 600,000 lines, 4 JVM CPU seconds went into that step; the plan kept the document past the explode.
Fix: Select the order's fields and its list of lines first, then explode the list alone. The Parquet scan now reads those fields directly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 941 -> 722 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 4.85 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4069 -> 2888 s, shuffle 5.67 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 29.62 -> 29.62 GB, longest task 66 -> 35 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 944 -> 699 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 4.76 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 251 -> 251 MB.

@@ -217,13 +217,19 @@ def retail_order_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_lines(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """One row per line of each order document, with its order's fields; an order without lines gives one row without line values. Fields a document lacks are NULL."""
+    """One row per line of each order document, with its order's fields; an order without lines gives one row without line values. Fields a document lacks are NULL.
+
+    The order's fields are taken out before its lines are opened: once per document, not again for each line.
+    """
     return spark.sql(
         """
-        SELECT try_variant_get(document, '$.o_orderkey', 'bigint') AS o_orderkey, try_variant_get(document, '$.o_custkey', 'bigint') AS o_custkey,
-               try_variant_get(document, '$.o_orderstatus', 'string') AS o_orderstatus, try_variant_get(line.value, '$.l_partkey', 'bigint') AS l_partkey,
+        SELECT o_orderkey, o_custkey, o_orderstatus, try_variant_get(line.value, '$.l_partkey', 'bigint') AS l_partkey,
                try_variant_get(line.value, '$.l_quantity', 'double') AS l_quantity, try_variant_get(line.value, '$.l_extendedprice', 'double') AS l_extendedprice
-        FROM {documents}, LATERAL variant_explode_outer(try_variant_get(document, '$.lines', 'variant')) AS line
+        FROM (
+          SELECT try_variant_get(document, '$.o_orderkey', 'bigint') AS o_orderkey, try_variant_get(document, '$.o_custkey', 'bigint') AS o_custkey,
+                 try_variant_get(document, '$.o_orderstatus', 'string') AS o_orderstatus, try_variant_get(document, '$.lines', 'variant') AS lines
+          FROM {documents}
+        ), LATERAL variant_explode_outer(lines) AS line
         """,
         documents=documents,
     )
