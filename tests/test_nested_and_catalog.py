@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 
 import pytest
@@ -79,6 +80,23 @@ def test_a_table_is_appended_overwritten_and_replaced(spark):
     assert table.read().columns == ["k", "w"] and list(map(tuple, table.read().collect())) == [(2, 4)]
 
 
+def test_overwriting_stores_the_new_rows_once_and_leaves_the_old_files(spark):
+    table = CatalogTable.create(spark, "t", spark.createDataFrame([(1, "a"), (1, "a"), (None, None), (2, "b")], "k int, v string"))
+    folders = lambda: set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
+    before, there, names = table.read(), folders(), {t.name for t in spark.catalog.listTables()}
+    table.overwrite(before.where("k IS NULL OR k = 1").select("v", "k"))
+    assert sorted(map(tuple, table.read().collect()), key=str) == [(1, "a"), (1, "a"), (None, None)]
+    assert folders() - there == {f.split("/")[-2] for f in table.read().inputFiles()}
+    assert before.count() == 4
+    with pytest.raises(AnalysisException):
+        table.overwrite(before.withColumn("other", F.lit(1)))
+    table.append(spark.createDataFrame([(3,)], "k int"))
+    assert table.read().count() == 4 and table.read().where("v IS NULL").count() == 2
+    table.overwrite(table.read().limit(0))
+    assert table.read().columns == ["k", "v"] and table.read().count() == 0
+    assert {t.name for t in spark.catalog.listTables()} == names
+
+
 def test_archiving_again_changes_nothing(spark):
     orders = spark.createDataFrame([(1, "1996-05-01"), (2, "1997-05-01"), (3, None)], "o_orderkey long, d string").select("o_orderkey", F.to_date("d").alias("o_orderdate"))
     lines = spark.createDataFrame([(1,), (1,), (1,), (2,), (3,), (9,)], "l_orderkey long")

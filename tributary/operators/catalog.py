@@ -10,7 +10,7 @@ from tributary.session import materialize, work_dir
 
 
 class CatalogTable:
-    """A named table whose files lie under the checkpoint root."""
+    """A named table without partitions, whose files lie under the checkpoint root."""
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.name = spark, name
@@ -30,8 +30,17 @@ class CatalogTable:
         self.spark.sql(f"INSERT INTO {self.name} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows. ``rows`` may come from the table itself: they are stored aside before its files go."""
-        self.spark.sql(f"INSERT OVERWRITE {self.name} BY NAME SELECT * FROM {{rows}}", rows=materialize(self.spark, rows, "replacing"))
+        """Replace all rows, which may come from the table itself. Columns are matched as in :meth:`append`.
+
+        The new rows are written once, to new files that the table then points to. Until that moment it holds the old rows, whose files stay where they are.
+        """
+        new, path = f"{self.name}_{uuid.uuid4().hex[:12]}", work_dir(self.spark, "replacing")
+        self.spark.sql(f"CREATE TABLE {new} LIKE {self.name} LOCATION '{path}'")
+        try:
+            self.spark.sql(f"INSERT OVERWRITE {new} BY NAME SELECT * FROM {{rows}}", rows=rows)
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{path}'")
+        finally:
+            self.spark.sql(f"DROP TABLE {new}")  # from the catalog alone: the files belong to the path
 
     def replace(self, rows: DataFrame) -> None:
         """Replace data and schema together; the new table has the name and new files, the old files stay where they are."""
