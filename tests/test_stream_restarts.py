@@ -7,10 +7,12 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tributary.plans.activity import event_time, to_events, upsert_device_totals, windowed_counts
-from tributary.streaming.files import drain_foreach_batch, drain_to_files, file_stream
+from tributary.streaming.files import drain_foreach_batch, drain_to_files, file_stream, follow_json, followed
 from tributary.streaming.keyed import KeyedTable
 
 
@@ -72,3 +74,21 @@ def test_window_counts_survive_a_restart(spark, arrivals, tmp_path):
         drain_foreach_batch(windowed_counts(stream, "1 hour"), keep, f"{tmp_path}/checkpoint", output_mode="complete")
     want = windowed_counts(events.withColumn("event_time", event_time()), "1 hour")
     assert last["rows"] == sorted(map(str, want.collect()))
+
+
+def test_progress_of_json_files_is_counted_without_reading_the_table(spark, tmp_path, monkeypatch):
+    hints, read = {"id": T.LongType(), "city": T.StringType()}, []
+    plain = DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths, **options: read.append(paths) or plain(self, *paths, **options))
+    (tmp_path / "files").mkdir()
+    # Made up for the test: repeated, empty and blank lines, and a later file with a new field.
+    for name, text in (("a", '{"id": 1}\n{"id": 1}\n\n  \n{"id": null}\n{}\n'), ("b", "\n"), ("c", '{"id": 2, "at": {"city": "x"}}\n')):
+        (tmp_path / "files" / f"{name}.json").write_text(text)
+        for _ in range(2):
+            follow_json(spark, f"{tmp_path}/files", str(tmp_path), f"{tmp_path}/checkpoint", hints)
+    assert not read
+    progress = spark.read.parquet(f"{tmp_path}/progress")
+    assert progress.dtypes == [("rows", "bigint"), ("_batch", "int")]
+    assert sorted(map(tuple, progress.collect())) == [(1, 2), (4, 0)]
+    rows = followed(spark, str(tmp_path), hints).select("id", "city").collect()
+    assert sorted(map(tuple, rows), key=str) == [(1, None), (1, None), (2, "x"), (None, None), (None, None)]

@@ -119,7 +119,7 @@ def follow_json(spark: SparkSession, source: str, target: str, checkpoint: str,
 
     def load(batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.length(F.trim("value")) > 0)
-        shape = lines.agg(F.schema_of_variant_agg(F.parse_json("value"))).first()[0]
+        shape, count = lines.agg(F.schema_of_variant_agg(F.parse_json("value")), F.count(F.lit(1))).first()
         if not shape.startswith("OBJECT<"):
             return  # no rows
         found = _leaves(T.StructType.fromDDL(shape.replace("OBJECT<", "STRUCT<")[len("STRUCT<") : -1]))
@@ -128,8 +128,8 @@ def follow_json(spark: SparkSession, source: str, target: str, checkpoint: str,
         rows = lines.select(F.from_json("value", _nested(typed), {"mode": "FAILFAST"}).alias("r"))
         columns = [F.col(".".join(f"`{p}`" for p in ("r", *path))).alias(path[-1]) for path in typed]
         rows.select(*columns).write.mode("overwrite").parquet(f"{target}/table/_batch={batch_id}")
-        stored = spark.read.parquet(f"{target}/table/_batch={batch_id}")
-        stored.agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{target}/progress/_batch={batch_id}")
+        progress = spark.range(1, numPartitions=1).select(F.lit(count).cast("long").alias("rows"))  # each line became a row
+        progress.write.mode("overwrite").parquet(f"{target}/progress/_batch={batch_id}")
 
     drain_foreach_batch(file_stream(spark, source, T.StructType().add("value", T.StringType()), "text", max_files), load, checkpoint)
 
